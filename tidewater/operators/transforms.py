@@ -99,19 +99,20 @@ def map_rows(df: DataFrame, fn: Callable[[dict], tuple | dict | None], schema: T
     names = out_schema.fieldNames()
 
     def run(batches: Iterable):
-        import pandas as pd
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
 
-        for pdf in batches:
+        arrow_schema = to_arrow_schema(out_schema)
+        for batch in batches:
             rows = []
-            for rec in pdf.to_dict("records"):
-                rec = {k: (None if (isinstance(v, float) and v != v and k not in ()) else v) for k, v in rec.items()}
+            for rec in batch.to_pylist():
                 res = fn(rec)
                 if res is None:
                     continue
-                rows.append([res.get(n) for n in names] if isinstance(res, dict) else list(res))
-            yield pd.DataFrame(rows, columns=names)
+                rows.append(res if isinstance(res, dict) else dict(zip(names, res)))
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def pack_manifest(df: DataFrame, order: str, fields: Sequence[tuple[str, str]]) -> DataFrame:
