@@ -123,8 +123,8 @@ def pack_manifest(df: DataFrame, order: str, fields: Sequence[tuple[str, str]])
     catalogue entries), not event data.
     """
     rows = F.sort_array(F.collect_list(F.struct(F.col(order).alias("__o"), *[F.col(c).alias(k) for k, c in fields])))
-    obj = F.struct(*[
-        F.transform(F.coalesce(F.col("__rows"), F.array()), lambda r, k=k: F.struct(r.getField(k).alias(k))).alias(k)
-        for k, _ in fields
-    ])
+    def one_field(key: str):
+        return lambda r: F.struct(r[key].alias(key))
+
+    obj = F.struct(*[F.transform(F.col("__rows"), one_field(k)).alias(k) for k, _ in fields])
     return df.agg(rows.alias("__rows")).select(F.to_json(obj).alias("manifest"))

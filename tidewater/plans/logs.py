@@ -304,3 +304,25 @@ WITH r AS (
     AND json_type(payload::JSON, '$.logGroups') = 'ARRAY'
 ), i AS (SELECT run_id, arr, unnest(range(json_array_length(arr)::BIGINT)) AS i FROM r)
 SELECT run_id, i::INT AS pos, json_extract_string(arr, '$[' || i || ']') AS group_name FROM i"""
+
+LOG_EVENTS_SCHEMA = "group_name string, stream_name string, event_ms bigint, ingest_ms bigint, message string"
+
+
+def stream_log_events_to_archive(spark: SparkSession, sf_dir: str, every: str | None = None) -> DataFrame:
+    """Archive log events continuously by event day and group; returns the archive read back."""
+    from tidewater.streaming.files import archive_stream
+
+    use_utc(spark)
+    root = work_dir(spark, "log-archive-stream")
+    events = (spark.readStream.schema(LOG_EVENTS_SCHEMA).option("pathGlobFilter", "log_events.parquet")
+              .parquet(sf_dir))
+    query = archive_stream(events, f"{root}/archive", f"{root}/_checkpoint", every=every)
+    query.awaitTermination()
+    return read_archive(spark, f"{root}/archive")
+
+
+STREAM_LOG_EVENTS_TO_ARCHIVE_SQL = """
+SELECT strftime(make_timestamp(event_ms * 1000), '%Y') || '-' || CAST(month(make_timestamp(event_ms * 1000)) AS VARCHAR)
+         || '-' || CAST(day(make_timestamp(event_ms * 1000)) AS VARCHAR) AS day,
+       replace(group_name, '/', '-') AS group_key, group_name, stream_name, event_ms, message
+FROM log_events"""
