@@ -41,7 +41,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tidewater/{name}/{uuid.uuid4().hex}"
 
 
-def _jvm_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -49,13 +49,13 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _jvm_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly under a folder (metadata only, bounded by the folder's entry count)."""
-    p, fs = _jvm_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
@@ -63,7 +63,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small metadata file (such as a schema record) through the Hadoop API."""
-    p, fs = _jvm_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -72,7 +72,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    p, fs = _jvm_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return None
     jvm = spark.sparkContext._jvm
