@@ -53,7 +53,7 @@ def latest_image_per_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
     return latest_record(img, "creation_ts", "resource_id", by=["owner"], cols=["resource_id", "name", "creation_ts"])
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- SQL statement of each result (DuckDB) ------------------------------------------------------------------
 
 _IMAGES_SQL = r"""
 WITH img AS (

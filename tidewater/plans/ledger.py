@@ -43,7 +43,7 @@ def upsert_rejected_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rejected.select(*CHANGE_COLUMNS, "reason")
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- SQL statement of each result (DuckDB) ------------------------------------------------------------------
 
 _CHANGE_SPLIT_SQL = """
 WITH d AS (SELECT DISTINCT id_no, start_date, amount, days, changed_at FROM ledger_changes),

@@ -185,7 +185,7 @@ def stream_last_event_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.stream_drift(read_table(spark, sf_dir, "log_streams"), read_table(spark, sf_dir, "log_events"))
 
 
-# --- reference SQL (DuckDB, tables registered as views) --------------------------------------
+# --- SQL statement of each result (DuckDB, tables registered as views) --------------------------------------
 
 _TOP_STREAMS_SQL = """
 WITH top AS (

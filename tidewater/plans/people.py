@@ -98,7 +98,7 @@ def map_rows_user_function(spark: SparkSession, sf_dir: str, fn=tidy_person,
     return map_rows(read_table(spark, sf_dir, "people"), fn, schema)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- SQL statement of each result (DuckDB) ------------------------------------------------------------------
 
 def _missing_text(c: str) -> str:
     return (f"count(*) FILTER (WHERE {c} IS NULL OR {c} = '' OR lower({c}) = 'nan' "
