@@ -231,3 +231,16 @@ def test_pack_manifest_aligned_lists(spark):
                    .first()[0])
     assert m == {"LogGroupName": [{"LogGroupName": "/a"}, {"LogGroupName": "/b"}],
                  "LastEventTime": [{"LastEventTime": 1}, {"LastEventTime": 2}]}
+
+
+def test_dense_rank_per_group_with_null_group(spark):
+    df = spark.createDataFrame([("M", 3), ("M", 3), ("M", 1), (None, 9), (None, 2), ("F", None)], "g string, s long")
+    got = sorted(((r.g, r.s, r.rank) for r in dense_rank_desc(df, "s", by=["g"]).collect()), key=str)
+    assert got == sorted([("M", 3, 1), ("M", 3, 1), ("M", 1, 2), (None, 9, 1), (None, 2, 2), ("F", None, None)], key=str)
+
+
+def test_char_count_map(spark):
+    from tidewater.operators.transforms import char_count_map
+
+    df = spark.createDataFrame([("Anna",), ("Anna",)], "firstName string")
+    assert char_count_map(df, "firstName").first()["counts"] == {"A": 1, "n": 2, "a": 1}

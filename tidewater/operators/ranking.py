@@ -35,15 +35,23 @@ def with_sequence(df: DataFrame, order: Sequence[Column], name: str = "seq_no",
     )
 
 
-def dense_rank_desc(df: DataFrame, col: str, name: str = "rank") -> DataFrame:
-    """Global dense rank, highest first: 1 + number of distinct larger non-NULL values.
+def dense_rank_desc(df: DataFrame, col: str, name: str = "rank", by: Sequence[str] = ()) -> DataFrame:
+    """Dense rank, highest first, overall or within ``by`` groups (NULL is its own group):
+    1 + number of distinct larger non-NULL values. A NULL value gets a NULL rank.
 
-    Distinct values are ranked with :func:`with_sequence`, then joined back; a NULL value
-    gets a NULL rank.
+    Values are de-duplicated first (a partial aggregation), so ranking touches distinct
+    values only: overall through :func:`with_sequence` (no single-task window), per group
+    through a window over that group's distinct values. Ranks are joined back to the rows.
     """
-    values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    ranked = with_sequence(values, [F.col(col).desc()], name).withColumn(name, F.col(name).cast("int"))
-    return df.join(ranked, on=col, how="left")
+    values = df.select(*by, col).where(F.col(col).isNotNull()).distinct()
+    if not by:
+        ranked = with_sequence(values, [F.col(col).desc()], name).withColumn(name, F.col(name).cast("int"))
+        return df.join(ranked, on=col, how="left")
+    w = Window.partitionBy(*[F.col(b) for b in by]).orderBy(F.col(col).desc())
+    ranked = values.withColumn(name, F.row_number().over(w).cast("int")).select(
+        *[F.col(b).alias(f"__r_{b}") for b in by], F.col(col).alias("__r_v"), name)
+    cond = [df[b].eqNullSafe(ranked[f"__r_{b}"]) for b in by] + [df[col] == ranked["__r_v"]]
+    return df.join(ranked, on=cond, how="left").drop(*[f"__r_{b}" for b in by], "__r_v")
 
 
 def nth_highest(df: DataFrame, col: str, n: int = 2, by: Sequence[str] = ()) -> DataFrame:

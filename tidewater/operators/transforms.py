@@ -88,6 +88,12 @@ def char_counts(df: DataFrame, col: str) -> DataFrame:
     )
 
 
+def char_count_map(df: DataFrame, col: str, name: str = "counts") -> DataFrame:
+    """Per distinct value of ``col``, one map from each code point to its count."""
+    pairs = char_counts(df, col)
+    return pairs.groupBy(col).agg(F.map_from_entries(F.collect_list(F.struct("ch", "n"))).alias(name))
+
+
 def map_rows(df: DataFrame, fn: Callable[[dict], tuple | dict | None], schema: T.StructType | str) -> DataFrame:
     """Apply a user's Python function to every row, Arrow batch by batch.
 
