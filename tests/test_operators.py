@@ -244,3 +244,20 @@ def test_char_count_map(spark):
 
     df = spark.createDataFrame([("Anna",), ("Anna",)], "firstName string")
     assert char_count_map(df, "firstName").first()["counts"] == {"A": 1, "n": 2, "a": 1}
+
+
+def test_export_layout_check_flags_bad_tasks(spark):
+    day = 1772755200000   # 2026-03-06T00:00Z
+    t = dt.datetime(2026, 3, 7)
+    rows = [
+        ("ok", "/app/x", day, day + 86_399_999, "archive/2026-3-6/-app-x", t, "PENDING"),
+        ("short", "/app/x", day, day + 1000, "archive/2026-3-6/-app-x", t, None),
+        ("padded", "/app/x", day, day + 86_399_999, "archive/2026-03-06/-app-x", t, "RUNNING"),
+        ("shift", "/a-b", day + 1, day + 86_400_000, "archive/2026-3-6/-a-b", t, None),
+    ]
+    df = spark.createDataFrame(rows, "task_id string, group_name string, from_ms long, to_ms long, "
+                                     "destination string, observed_at timestamp, status string")
+    got = {r.task_id: r.layout_ok for r in lg.export_layout_check(df).collect()}
+    assert got == {"ok": True, "short": False, "padded": False, "shift": False}
+    req = lg.export_requests(spark.createDataFrame([("/a/b",)], "group_name string"), day, day + 86_399_999, "2026-3-6")
+    assert req.first()["destination"] == "archive/2026-3-6/-a-b"

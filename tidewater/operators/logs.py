@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import group_key
+from tidewater.functions.text import archive_key, group_key
 from tidewater.functions.time import DAY_MS, day_key_of_ms
 
 END_STATES = ("COMPLETED", "FAILED", "CANCELLED", "PENDING_CANCEL")
@@ -105,6 +105,35 @@ def audit_groups(expected: DataFrame, archived_day: DataFrame, day_key: str) ->
     )
 
 
+def export_requests(groups: DataFrame, day_start_ms: int, day_end_ms: int, day_key: str,
+                    root: str = "archive") -> DataFrame:
+    """One export request per group for the day: its ms range and archive destination."""
+    return groups.select(
+        "group_name",
+        group_key(F.col("group_name")).alias("group_key"),
+        F.lit(day_start_ms).alias("from_ms"),
+        F.lit(day_end_ms).alias("to_ms"),
+        archive_key(root, F.lit(day_key), F.col("group_name")).alias("destination"),
+    )
+
+
+def export_layout_check(status: DataFrame, root: str = "archive") -> DataFrame:
+    """Per export task: whether it covers one whole UTC day and targets that day's folder.
+
+    Each task's first reported request fields are compared with the expected layout
+    ``root/<unpadded day of from_ms>/<group key>`` and ``to_ms = from_ms + 1 day - 1 ms``.
+    """
+    tasks = status.groupBy("task_id").agg(
+        F.min(F.struct("observed_at", "group_name", "from_ms", "to_ms", "destination")).alias("__t"))
+    t = tasks.select("task_id", *[F.col("__t").getField(c).alias(c)
+                                  for c in ["group_name", "from_ms", "to_ms", "destination"]])
+    expected = archive_key(root, day_key_of_ms(F.col("from_ms")), F.col("group_name"))
+    whole_day = (F.pmod(F.col("from_ms"), F.lit(DAY_MS)) == 0) & (F.col("to_ms") == F.col("from_ms") + F.lit(DAY_MS - 1))
+    return t.select("task_id", "group_name", "from_ms", "to_ms", "destination",
+                    expected.alias("expected_destination"),
+                    F.coalesce(whole_day & (F.col("destination") == expected), F.lit(False)).alias("layout_ok"))
+
+
 def export_outcomes(status: DataFrame) -> DataFrame:
     """Each export task's first end state and its outcome.
 

@@ -133,6 +133,20 @@ def active_groups_manifest(spark: SparkSession, sf_dir: str, as_of: str = AS_OF)
         ("LogGroupName", "group_name"), ("LastEventTime", "last_event_ms"), ("StreamName", "stream_name")])
 
 
+def export_requests(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, root: str = "archive") -> DataFrame:
+    """Export requests for the archived day: one per active group, with its ms range and
+    destination folder, ready for an export step."""
+    use_utc(spark)
+    start, end, key = _day(as_of)
+    return ops.export_requests(active_log_groups(spark, sf_dir, as_of), start, end, key, root)
+
+
+def export_layout_check(spark: SparkSession, sf_dir: str, root: str = "archive") -> DataFrame:
+    """Whether each export task covers one whole UTC day and targets that day's folder."""
+    use_utc(spark)
+    return ops.export_layout_check(read_table(spark, sf_dir, "export_status"), root)
+
+
 def export_task_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each export task's first end state and outcome."""
     return ops.export_outcomes(read_table(spark, sf_dir, "export_status"))
@@ -237,6 +251,27 @@ SELECT group_name, replace(group_name, '/', '-') AS group_key FROM counts WHERE
 ARCHIVE_YESTERDAYS_LOGS_SQL = _ARCHIVE_COUNTS_SQL + """
 SELECT group_name, last_event_ms, stream_name, events, events > 0 AS copied FROM counts"""
 
+EXPORT_REQUESTS_SQL = _TOP_STREAMS_SQL + """
+SELECT group_name, replace(group_name, '/', '-') AS group_key,
+       epoch_ms(TIMESTAMP '2026-03-19 00:00:00') AS from_ms, epoch_ms(TIMESTAMP '2026-03-19 23:59:59.999') AS to_ms,
+       'archive/2026-3-19/' || replace(group_name, '/', '-') AS destination
+FROM active"""
+
+EXPORT_LAYOUT_CHECK_SQL = """
+WITH first AS (
+  SELECT task_id, arg_min(group_name, observed_at) AS group_name, arg_min(from_ms, observed_at) AS from_ms,
+         arg_min(to_ms, observed_at) AS to_ms, arg_min(destination, observed_at) AS destination
+  FROM export_status GROUP BY task_id
+), e AS (
+  SELECT *, 'archive/' || year(make_timestamp(from_ms * 1000)) || '-' || month(make_timestamp(from_ms * 1000))
+            || '-' || day(make_timestamp(from_ms * 1000)) || '/' || replace(group_name, '/', '-') AS expected_destination
+  FROM first
+)
+SELECT task_id, group_name, from_ms, to_ms, destination, expected_destination,
+       coalesce(from_ms % 86400000 = 0 AND to_ms = from_ms + 86399999 AND destination = expected_destination, false)
+         AS layout_ok
+FROM e"""
+
 EXPORT_TASK_OUTCOMES_SQL = """
 WITH ends AS (
   SELECT task_id, status, observed_at,
