@@ -73,6 +73,12 @@ def split_uri(uri: Column) -> tuple[Column, Column]:
     return bucket, key
 
 
+def decoded_path(c: Column) -> Column:
+    """A file path as the file system names it: ``%XX`` escapes (such as ``%20`` from a
+    scan's ``_metadata.file_path``) decoded, a literal ``+`` kept."""
+    return F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+
+
 def code_points(c: Column) -> Column:
     """The Unicode code points of a text value as an array of one-character strings."""
     return F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0))
