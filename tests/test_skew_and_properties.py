@@ -68,3 +68,20 @@ def test_latest_record_per_group_ties(spark):
                                "owner string, resource_id string, ts timestamp")
     got = {r.owner: r.resource_id for r in latest_record(df, "ts", "resource_id", by=["owner"], cols=["resource_id"]).collect()}
     assert got == {"o": "a"}
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_dir):
+    from tidewater.plans import changes, landed, ledger, logs, people
+
+    folder = f"{data_dir}/sf0.01"
+    jobs = [people.salary_dense_rank, landed.reload_rules_table, ledger.upsert_ledger,
+            changes.latest_learner_state, logs.active_log_groups, people.second_highest_salary_by_gender]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "3", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([sorted(map(str, job(spark, folder).collect())) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2]
