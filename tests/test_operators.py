@@ -263,3 +263,26 @@ def test_export_layout_check_flags_bad_tasks(spark):
     assert got == {"ok": True, "short": False, "padded": False, "shift": False}
     req = lg.export_requests(spark.createDataFrame([("/a/b",)], "group_name string"), day, day + 86_399_999, "2026-3-6")
     assert req.first()["destination"] == "archive/2026-3-6/-a-b"
+
+
+def test_small_column_helpers(spark):
+    from tidewater.functions.json import flatten_struct, struct_to_json
+    from tidewater.functions.time import date_key, to_epoch_ms
+    from tidewater.operators.ranking import preview
+    from tidewater.operators.transforms import apply_mapping, filter_ms_range, filter_prefix
+
+    df = spark.createDataFrame([(1, ("x", 2)), (2, None)], "id long, s struct<a:string, id:long>")
+    flat = flatten_struct(df, "s")
+    assert flat.columns == ["id", "s", "a", "data_id"]   # a clashing field never overwrites a column
+    assert [r.a for r in flat.orderBy("id").collect()] == ["x", None]
+    assert df.select(struct_to_json(F.col("s")).alias("j")).orderBy("j").first()["j"] in (None, '{"a":"x","id":2}')
+    m = spark.createDataFrame([("1", " 7"), ("x", "8")], "a string, b string")
+    assert [tuple(r) for r in apply_mapping(m, [("a", "string", "n", "int"), ("b", "string", "m", "int")]).collect()] \
+        == [(1, 7), (None, 8)]
+    g = spark.createDataFrame([("/app/x", 5), ("/App/y", 10), ("/app-z", 15)], "g string, ms long")
+    assert [r.g for r in filter_prefix(g, "g", "/app/").collect()] == ["/app/x"]
+    assert [r.ms for r in filter_ms_range(g, "ms", 5, 10).orderBy("ms").collect()] == [5, 10]
+    assert [r.ms for r in preview(g, 2, [F.col("ms").desc()]).collect()] == [15, 10]
+    t = spark.range(1).select(F.lit("2024-01-05 03:04:05.678").cast("timestamp_ntz").alias("t"))
+    r = t.select(to_epoch_ms("t").alias("ms"), date_key(F.col("t"), True).alias("k"), date_key(F.col("t")).alias("d")).first()
+    assert (r.ms, r.k, r.d) == (1704423845678, "2024-1-5-3-4-5", "2024-1-5")
