@@ -141,6 +141,15 @@ def export_requests(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, root:
     return ops.export_requests(active_log_groups(spark, sf_dir, as_of), start, end, key, root)
 
 
+def unexported_active_groups(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, root: str = "archive") -> DataFrame:
+    """Export requests of the archived day for active groups that have no export task for
+    that day yet (any status), so they can be sent."""
+    use_utc(spark)
+    start, _, _ = _day(as_of)
+    tasks = read_table(spark, sf_dir, "export_status").where(F.col("from_ms") == F.lit(start)).select("group_name")
+    return export_requests(spark, sf_dir, as_of, root).join(tasks, on="group_name", how="left_anti")
+
+
 def export_layout_check(spark: SparkSession, sf_dir: str, root: str = "archive") -> DataFrame:
     """Whether each export task covers one whole UTC day and targets that day's folder."""
     use_utc(spark)
@@ -257,6 +266,10 @@ SELECT group_name, replace(group_name, '/', '-') AS group_key,
        'archive/2026-3-19/' || replace(group_name, '/', '-') AS destination
 FROM active"""
 
+UNEXPORTED_ACTIVE_GROUPS_SQL = EXPORT_REQUESTS_SQL + """
+WHERE group_name NOT IN (SELECT group_name FROM export_status
+                         WHERE from_ms = epoch_ms(TIMESTAMP '2026-03-19 00:00:00') AND group_name IS NOT NULL)"""
+
 EXPORT_LAYOUT_CHECK_SQL = """
 WITH first AS (
   SELECT task_id, arg_min(group_name, observed_at) AS group_name, arg_min(from_ms, observed_at) AS from_ms,
