@@ -91,26 +91,32 @@ def archive_log_day(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, root:
     return read_archive(spark, root, key)
 
 
-def _audit(spark: SparkSession, sf_dir: str, as_of: str) -> DataFrame:
-    root = work_dir(spark, "log-archive")
+def _audit(spark: SparkSession, sf_dir: str, as_of: str, archive_root: str | None) -> DataFrame:
     groups = active_log_groups(spark, sf_dir, as_of)
-    key = archive_events(spark, read_table(spark, sf_dir, "log_events"), groups, root, as_of)
-    verdict = ops.audit_groups(groups, read_archive(spark, root, key), key)
+    _, _, key = _day(as_of)
+    if archive_root is None:
+        archive_root = work_dir(spark, "log-archive")
+        archive_events(spark, read_table(spark, sf_dir, "log_events"), groups, archive_root, as_of)
+    verdict = ops.audit_groups(groups, read_archive(spark, archive_root, key), key)
     table = work_dir(spark, "archive-audit")
     verdict.write.parquet(table)
     return spark.read.parquet(table)
 
 
-def audit_log_archive(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Flag each active group as archived or not for the archived day (a stored verdict)."""
+def audit_log_archive(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, archive_root: str | None = None) -> DataFrame:
+    """Flag each active group as archived or not for the archived day (a stored verdict).
+
+    ``archive_root`` audits an existing archive; without it the day is archived first.
+    """
     use_utc(spark)
-    return _audit(spark, sf_dir, as_of).select("group_name", "group_key", "day", "copied")
+    return _audit(spark, sf_dir, as_of, archive_root).select("group_name", "group_key", "day", "copied")
 
 
-def missing_archive_groups(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
+def missing_archive_groups(spark: SparkSession, sf_dir: str, as_of: str = AS_OF,
+                           archive_root: str | None = None) -> DataFrame:
     """Active groups the day's archive does not contain."""
     use_utc(spark)
-    return _audit(spark, sf_dir, as_of).where(~F.col("copied")).select("group_name", "group_key")
+    return _audit(spark, sf_dir, as_of, archive_root).where(~F.col("copied")).select("group_name", "group_key")
 
 
 def archive_yesterdays_logs(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
