@@ -85,3 +85,42 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] == results[2]
+
+
+_PLAIN = st.text(alphabet=st.sampled_from(list("0123456789-.e xAZé")), max_size=6)
+_QUOTED = st.text(alphabet=st.sampled_from(list('0123456789, "xé')), max_size=6)
+
+
+def _field(plain, quoted_text, use_quotes):
+    return '"' + quoted_text.replace('"', '""') + '"' if use_quotes else plain
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(st.tuples(_PLAIN, _QUOTED, st.booleans()), min_size=1, max_size=4), min_size=1, max_size=12))
+def test_amount_parse_matches_python_csv_on_generated_lines(spark, rows):
+    """Generated well-formed CSV lines (made up for the test) parse as Python's csv module does."""
+    import csv as pycsv
+    import re as _re
+
+    from tidewater.plans.landed import AMOUNTS_CHECKS, AMOUNTS_SCHEMA
+    from tidewater.sources.landed import classify_records
+
+    lines = [",".join(_field(*f) for f in fields) for fields in rows]
+    int_re, num_re = _re.compile(r"^\s*[+-]?\d+\s*$"), _re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    expected = []
+    for line in lines:
+        if line in ("", "id,name,amount"):
+            expected.append(None)
+            continue
+        f = next(pycsv.reader([line]))
+        ok = (len(f) == 3 and (f[0] == "" or (int_re.match(f[0]) and -2**31 <= int(f[0]) < 2**31))
+              and (f[2] == "" or num_re.match(f[2])))
+        expected.append((int(f[0]) if f[0] else None, f[1] or None, float(f[2]) if f[2] else None) if ok else "bad")
+    df = spark.createDataFrame([("p", i, line) for i, line in enumerate(lines)], "path string, line_no long, line string")
+    out = classify_records(df.withColumn("modified_at", F.current_timestamp()), "id,name,amount",
+                           AMOUNTS_SCHEMA, AMOUNTS_CHECKS)
+    got = {}
+    for r in out.collect():
+        got[r.line_no] = (None if r.kind in ("blank", "header") else
+                          "bad" if r.kind == "malformed" else (r.id, r.name, r.amount))
+    assert [got[i] for i in range(len(lines))] == expected
