@@ -19,7 +19,12 @@ def _shuffle_partitions(df: DataFrame) -> int:
 
 def with_sequence(df: DataFrame, order: Sequence[Column], name: str = "seq_no",
                   partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n without gaps in ``order`` (which should be unique)."""
+    """Number rows 1..n without gaps in ``order`` (which should be unique).
+
+    The per-partition counts and the local numbers read the same range exchange: Spark
+    reuses an identical exchange within a query (on by default), so both sides see one set
+    of range bounds, and a lost executor's map output is recomputed with that partitioner.
+    """
     n = partitions or _shuffle_partitions(df)
     ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
