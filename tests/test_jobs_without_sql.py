@@ -92,3 +92,22 @@ def test_parquet_to_csv_skips_other_files_and_empty_folders(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     assert read_parquet(spark, str(tmp_path / "empty")) is None
     assert read_parquet(spark, str(tmp_path / "empty"), "id long").count() == 0
+
+
+def test_sized_csv_writes_the_estimated_file_count(spark, data_dir, tmp_path):
+    from collections import Counter as _Counter
+
+    from tidewater.operators.sizing import estimate_output
+
+    folder = f"{data_dir}/sf0.01"
+    target = 200_000
+    src = spark.read.parquet(f"{folder}/log_events.parquet")
+    est = estimate_output(src, fraction=0.01, seed=sizing.SAMPLE_SEED, target_bytes=target).first()
+    out = str(tmp_path / "csv")
+    back = sizing.parquet_to_sized_csv(spark, folder, output=out, target_bytes=target)
+    files = [f for f in (tmp_path / "csv").iterdir() if f.name.endswith(".csv")]
+    assert len(files) == est.file_count > 1
+    assert _Counter(map(tuple, back.collect())) == _Counter(map(tuple, src.collect()))
+    again = sizing.parquet_to_sized_csv(spark, folder, output=out, target_bytes=target)   # appends again
+    assert again.count() == src.count()
+    assert len([f for f in (tmp_path / "csv").iterdir() if f.name.endswith(".csv")]) == 2 * est.file_count
