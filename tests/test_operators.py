@@ -286,3 +286,12 @@ def test_small_column_helpers(spark):
     t = spark.range(1).select(F.lit("2024-01-05 03:04:05.678").cast("timestamp_ntz").alias("t"))
     r = t.select(to_epoch_ms("t").alias("ms"), date_key(F.col("t"), True).alias("k"), date_key(F.col("t")).alias("d")).first()
     assert (r.ms, r.k, r.d) == (1704423845678, "2024-1-5-3-4-5", "2024-1-5")
+
+
+def test_rebalance_keeps_rows(spark):
+    from tidewater.operators.transforms import rebalance
+
+    df = spark.range(1000).select(F.when(F.col("id") < 900, 1).otherwise(F.col("id")).alias("k"), "id")
+    for out in (rebalance(df), rebalance(df, cols=["k"]), rebalance(df, 5), rebalance(df, 5, ["k"])):
+        assert sorted(r.id for r in out.collect()) == list(range(1000))
+    assert rebalance(df, 5).rdd.getNumPartitions() == 5

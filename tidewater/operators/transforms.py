@@ -67,10 +67,14 @@ def sample_file_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return keyed_sample(df.select(*cols, "_metadata"), fraction, seed, row_identity(df)).select(*cols)
 
 
-def rebalance(df: DataFrame, n: int | None = None, *cols: str) -> DataFrame:
-    """Spread uneven input evenly; rows unchanged. AQE splits skewed and merges small parts."""
+def rebalance(df: DataFrame, n: int | None = None, cols: Sequence[str] = ()) -> DataFrame:
+    """Spread uneven input evenly; rows unchanged.
+
+    Without ``n`` adaptive execution sizes the partitions (splitting skewed ones and
+    merging small ones); with ``n`` the data is shuffled into exactly ``n`` partitions.
+    """
     if n is None:
-        return df.hint("rebalance", *cols) if cols else df.hint("rebalance")
+        return df.hint("rebalance", *cols)
     return df.repartition(n, *cols) if cols else df.repartition(n)
 
 
