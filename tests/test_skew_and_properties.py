@@ -124,3 +124,42 @@ def test_amount_parse_matches_python_csv_on_generated_lines(spark, rows):
         got[r.line_no] = (None if r.kind in ("blank", "header") else
                           "bad" if r.kind == "malformed" else (r.id, r.name, r.amount))
     assert [got[i] for i in range(len(lines))] == expected
+
+
+_OPS = st.lists(st.tuples(st.sampled_from(["add", "rename", "retype"]), st.integers(0, 50)), max_size=12)
+
+
+@settings(max_examples=200, deadline=None)
+@given(_OPS)
+def test_table_definition_tracks_every_former_name(ops):
+    """Random sequences of added, renamed and retyped columns keep each column's lineage."""
+    from tidewater.streaming.changes import TableDef
+
+    cols = [("c0", "bigint"), ("c1", "int"), ("c2", "double")]
+    tdef = TableDef()
+    tdef.apply_definition(list(cols), None)
+    lineage = {c: [c] for c, _ in cols}          # current name -> every name it has had, newest first
+    versions, fresh = 0, 3
+    for op, pick in ops:
+        old = list(cols)
+        if op == "add":
+            cols = cols + [(f"c{fresh}", "string")]
+            lineage[f"c{fresh}"] = [f"c{fresh}"]
+        elif op == "rename":
+            i = pick % len(cols)
+            name, typ = cols[i]
+            cols = cols[:i] + [(f"c{fresh}", typ)] + cols[i + 1:]
+            lineage[f"c{fresh}"] = [f"c{fresh}", *lineage.pop(name)]
+            versions += 1
+        else:
+            ints = [j for j, (_, t) in enumerate(cols) if t == "int"]
+            if not ints:
+                continue
+            i = ints[pick % len(ints)]
+            cols = cols[:i] + [(cols[i][0], "string")] + cols[i + 1:]
+            versions += 1
+        fresh += 1
+        tdef.apply_definition(list(cols), [c for c, _ in old])
+    assert tdef.columns == cols and tdef.version == versions
+    for name, names in lineage.items():
+        assert [name, *tdef.aliases.get(name, [])] == names
