@@ -45,3 +45,29 @@ def test_sequence_numbering_reads_one_range_exchange(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     final = plan.split("Initial Plan")[0]
     assert "rangepartitioning" in final and "ReusedExchange" in final
+
+
+@pytest.mark.parametrize("job,pushed,not_read", [
+    ("late_events_after_export", ["GreaterThanOrEqual(event_ms,", "GreaterThan(ingest_ms,"], ["message"]),
+    ("non_empty_log_groups", ["StringStartsWith(group_name,/app/)"], ["created_ms"]),
+    ("list_child_prefixes", ["StringStartsWith(path,landing/incoming/2026/03/)"], ["line"]),
+    ("rows_all_missing", ["IsNull(Gender)", "IsNull(Age)"], []),
+    ("left_enrich_sources", ["EqualTo(source_no,1)", "EqualTo(source_no,2)"], ["epochtimeSource"]),
+])
+def test_filters_and_columns_reach_the_scan(spark, data_dir, job, pushed, not_read):
+    from tidewater.plans import join_sources, landed, logs, people
+
+    fn = {m.__name__.rsplit(".", 1)[-1]: m for m in (join_sources, landed, logs, people)}
+    mod = next(m for m in fn.values() if hasattr(m, job))
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        getattr(mod, job)(spark, f"{data_dir}/sf0.001").explain("formatted")
+    plan = buf.getvalue()
+    for p in pushed:
+        assert p in plan
+    read_schemas = [seg.split(">")[0] for seg in plan.split("ReadSchema: struct<")[1:]]
+    for col in not_read:
+        assert all(f"{col}:" not in s for s in read_schemas)
