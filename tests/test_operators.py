@@ -295,3 +295,17 @@ def test_rebalance_keeps_rows(spark):
     for out in (rebalance(df), rebalance(df, cols=["k"]), rebalance(df, 5), rebalance(df, 5, ["k"])):
         assert sorted(r.id for r in out.collect()) == list(range(1000))
     assert rebalance(df, 5).rdd.getNumPartitions() == 5
+
+
+def test_map_rows_accepts_dicts_and_drops_none(spark):
+    from tidewater.operators.transforms import map_rows
+
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "Zoë")], "n long, s string")
+
+    def fn(row):
+        if row["n"] == 2:
+            return None                      # drop this row
+        return {"s2": (row["s"] or "") * 2, "n2": row["n"] * 10}
+
+    got = sorted(tuple(r) for r in map_rows(df, fn, "n2 long, s2 string").collect())
+    assert got == [(10, "aa"), (30, "ZoëZoë")]
