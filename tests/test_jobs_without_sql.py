@@ -4,6 +4,7 @@ import json
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from tidewater.operators.sizing import exact_csv_bytes
 from tidewater.plans import changes, join_sources, landed, logs, sizing
@@ -20,8 +21,9 @@ def test_size_estimate_is_close_and_repeatable(spark, data_dir):
     assert est.file_count == max(1, int(est.estimated_bytes // (256 * 1024 * 1024)))
 
 
-def test_sample_is_repeatable_and_within_bounds(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sample_is_repeatable_and_within_bounds(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     n = spark.read.parquet(f"{folder}/log_events.parquet").count()
     a = Counter(tuple(r) for r in sizing.sample_log_events(spark, folder).collect())
     b = Counter(tuple(r) for r in sizing.sample_log_events(spark, folder).collect())
@@ -56,8 +58,9 @@ def test_registered_table_round_trips_the_amounts(spark, data_dir):
     assert got == Counter(tuple(r) for r in landed.amounts_csv_to_parquet(spark, folder).collect())
 
 
-def test_batch_shapes_match_the_payload_keys(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batch_shapes_match_the_payload_keys(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     keys_by_day = defaultdict(set)
     for r in pq.read_table(f"{folder}/change_events.parquet").to_pylist():
         try:
@@ -72,8 +75,9 @@ def test_batch_shapes_match_the_payload_keys(spark, data_dir):
     assert dict(got) == dict(keys_by_day)
 
 
-def test_manifest_lists_the_active_groups_in_order(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_manifest_lists_the_active_groups_in_order(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     m = json.loads(logs.active_groups_manifest(spark, folder).first()["manifest"])
     rows = sorted((r.group_name, r.last_event_ms, r.stream_name) for r in logs.active_log_groups(spark, folder).collect())
     assert m["LogGroupName"] == [{"LogGroupName": g} for g, _, _ in rows]
