@@ -140,8 +140,8 @@ class Tokenizer:
     def _learn(self, pieces: set[str], lead: str, known: dict[str, bytes]) -> None:
         """Remember new pieces. Words may cross the borders of those that are or end in white space;
         they stay unknown."""
-        words = {p: WORDS.findall(lead + p) for p in pieces - known.keys()
-                 if not (p[:1].isspace() or p[-1:].isspace() or lead and not p)}
+        words = {p: WORDS.findall(lead + p) for p in pieces
+                 if p not in known and not (p[:1].isspace() or p[-1:].isspace() or lead and not p)}
         new = list({w for ws in words.values() for w in ws})
         ids = dict(zip(new, self.encode_words([w.encode() for w in new])))
         known.update((p, b"".join(map(ids.__getitem__, ws))) for p, ws in words.items())
