@@ -39,24 +39,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint")).where("src <> dst")
     graph = staged(edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct(),
                    "components")
-    links = None
-    while True:
-        # Each vertex's smallest neighbour; everything else it touches is linked to that one.
+    before, now = None, _digest(graph)
+    while now != before:
+        # Each vertex's smallest neighbour; its larger neighbours are linked to that one.
         both = graph.select(F.col("hi").alias("v"), F.col("lo").alias("u")).union(
             graph.select(F.col("lo").alias("v"), F.col("hi").alias("u")))
         least = both.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("m"))
         large = graph.join(least.withColumnRenamed("v", "lo"), "lo").select("hi", F.col("m").alias("lo"))
-        own = least.where("m < v").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
         # Then each vertex keeps one link down, and its other lower neighbours link to that one.
-        large = large.union(own).where("hi > lo").distinct()
         down = large.groupBy("hi").agg(F.min("lo").alias("m"))
         small = large.join(down, "hi").where("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-        after = staged(small.union(down.select("hi", F.col("m").alias("lo"))).distinct(), "components")
-        state = after.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        graph = after
-        if state == links:
-            break
-        links = state
+        graph = staged(small.union(down.select("hi", F.col("m").alias("lo"))).distinct(), "components")
+        before, now = now, _digest(graph)
     # The graph is now a set of stars: every vertex points at its component's smallest.
     return graph.select(F.col("hi").alias("id"), F.col("lo").alias("component")).union(
         graph.select("lo", "lo").distinct())
+
+
+def _digest(graph: DataFrame) -> tuple:
+    return tuple(graph.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
