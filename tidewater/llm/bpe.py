@@ -21,6 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.shared import share_file
 from tidewater.tables import read_table
 
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -190,12 +191,6 @@ def load_tokenizer(name: str) -> Tokenizer:
     return Tokenizer(SparkFiles.get(name))
 
 
-def share_file(spark: SparkSession, path: str) -> str:
-    """Send a vocabulary file to every executor; returns the name it has there."""
-    spark.sparkContext.addFile(path)
-    return path.rstrip("/").rpartition("/")[2]
-
-
 def encode_text(text: str | Column, vocabulary: str) -> Column:
     """Array of token ids for each text, by the shared vocabulary file. NULL counts as empty and
     gives an empty array. Added tokens' strings inside a text become those tokens."""
