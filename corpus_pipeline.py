@@ -30,7 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document, by doc_id, of each class of near duplicates."""
-    repeats = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
+    repeats = staged(similar_documents(docs).where("doc_id <> component_id").select("doc_id"), "repeats")
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -20,8 +20,8 @@ SHINGLE_WORDS = 5
 #: Sets are linked when PERCENT * union <= 100 * intersection.
 PERCENT = 80
 CACHED_WORDS = 500_000
-#: Longs in a set's parity sketch: each element flips one of 64 bits in one of them.
-SKETCH_LONGS = 16
+#: Bytes in a set's short parity sketch: each element flips one of its bits.
+SKETCH_BYTES = 128
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -86,11 +86,27 @@ def text_blocks(texts: list[str | None], chars: int = 2_000_000) -> Iterator[tup
         yield start, len(texts)
 
 
-def shingle_columns(text: str | Column) -> Column:
-    """Struct (key, n, elements, sketch) of a text's shingle set: its key, size, sorted hashes and
-    parity sketch. Two sets' sketches never differ in more bits than the sets in elements."""
+def parities(hashed: np.ndarray) -> bytes:
+    """A bit map with about one bit for each element of a set, in which each element flips one bit.
+    Two sets' maps never differ in more bits than the sets in elements."""
+    bits = max(8 * SKETCH_BYTES, 1 << int(len(hashed) - 1).bit_length()) if len(hashed) else 8 * SKETCH_BYTES
+    counts = np.bincount((hashed & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
-    @F.pandas_udf("key bigint, n int, elements binary, sketch array<bigint>")
+
+def fold(parity: np.ndarray, size: int) -> np.ndarray:
+    """The shorter bit map of the same set."""
+    while len(parity) > size:
+        parity = parity[:len(parity) // 2] ^ parity[len(parity) // 2:]
+    return parity
+
+
+def set_columns(text: str | Column, elements: bool) -> Column:
+    """Struct of a text's shingle set: its key and sorted hashes (``elements``), or its key, size,
+    short sketch (as longs) and full parity map."""
+    fields = "key bigint, elements binary" if elements else "key bigint, n int, sketch array<bigint>, parity binary"
+
+    @F.pandas_udf(fields)
     def columns(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
         for series in batches:
@@ -98,11 +114,13 @@ def shingle_columns(text: str | Column) -> Column:
             for a, b in text_blocks(texts):
                 hashed, ends = shingle_sets(texts[a:b], words)
                 for key, start, end in zip(set_keys(hashed, ends).tolist(), [0, *ends[:-1]], ends):
-                    own = hashed[start:end]
-                    bits = np.bincount((own % np.uint64(64 * SKETCH_LONGS)).astype(np.int64),
-                                       minlength=64 * SKETCH_LONGS) & 1
-                    rows.append((key, len(own), own.tobytes(), np.packbits(bits.astype(np.uint8)).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["key", "n", "elements", "sketch"])
+                    if elements:
+                        rows.append((key, hashed[start:end].tobytes()))
+                        continue
+                    parity = parities(hashed[start:end])
+                    short = fold(np.frombuffer(parity, np.uint8), SKETCH_BYTES)
+                    rows.append((key, end - start, short.view(np.int64), parity))
+            yield pd.DataFrame(rows, columns=[f.split()[0] for f in fields.split(", ")])
 
     return columns(F.col(text) if isinstance(text, str) else text)
 
@@ -153,8 +171,21 @@ def shared_signatures(texts: DataFrame, signatures: Callable[[np.ndarray, np.nda
     return packed.groupBy("bucket").applyInPandas(shared, "signature bigint, key bigint")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (src, dst) of keys whose sets (key, elements) are similar, compared exactly."""
+def similar_pairs(pairs: DataFrame, shapes: DataFrame, elements_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pairs (src, dst) of keys whose sets are similar, compared exactly.
+
+    Sizes and parity maps rule out nearly all others first, so whole sets travel only for the rest.
+    """
+    @F.pandas_udf("boolean")
+    def may(n: pd.Series, a: pd.Series, m: pd.Series, b: pd.Series) -> pd.Series:
+        def test(n: int, a: bytes, m: int, b: bytes) -> bool:
+            if 100 * min(n, m) < PERCENT * max(n, m):
+                return False
+            size = min(len(a), len(b))
+            x, y = (fold(np.frombuffer(p, np.uint8), size) for p in (a, b))
+            return int(np.bitwise_count(x ^ y).sum()) * (100 + PERCENT) <= (n + m) * (100 - PERCENT)
+
+        return pd.Series([test(*row) for row in zip(n, a, m, b)], dtype=bool)
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -164,35 +195,43 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
         return pd.Series([test(a, b) for a, b in zip(left, right)], dtype=bool)
 
-    both = pairs.join(sets.select(F.col("key").alias("src"), F.col("elements").alias("a")), "src").join(
-        sets.select(F.col("key").alias("dst"), F.col("elements").alias("b")), "dst")
-    return both.where(similar("a", "b")).select("src", "dst")
+    def with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+        for end in ("src", "dst"):
+            pairs = pairs.join(sets.select(F.col("key").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns]), end)
+        return pairs
+
+    close = staged(with_both(pairs, shapes, "n", "parity").where(
+        may("src_n", "src_parity", "dst_n", "dst_parity")).select("src", "dst"), "close")
+    keys = staged(close.select(F.col("src").alias("key")).union(close.select("dst")).distinct(), "close_keys")
+    sets = staged(elements_of(keys), "sets")
+    return with_both(close, sets, "elements").where(similar("src_elements", "dst_elements")).select("src", "dst")
 
 
-def similar_classes(groups: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_classes(groups: DataFrame, shapes: DataFrame,
+                    elements_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Join similar sets into classes: (id, component) by key, for each set similar to another one.
 
-    ``groups`` (signature, key) holds every two similar sets under a common signature at least once.
-    ``sets`` (key, n, elements, sketch) has those keys. First each set is compared with one other of
-    its groups, so that a large group of near copies becomes one class without meeting in pairs. Then
-    every two sets that share a signature but not yet a class are compared, unless their sizes or
-    sketches rule them out. No similar pair is missed, whatever the groups' sizes.
+    ``groups`` (signature, key) holds every two similar sets under a common signature at least once,
+    ``shapes`` (key, n, sketch, parity) has each key once, and ``elements_of`` returns (key, elements)
+    for given keys. First each set is compared with one other of its groups, so that a large group of
+    near copies becomes one class without meeting in pairs. Then every two sets that share a signature
+    but not yet a class are compared, unless their sizes or sketches rule them out. No similar pair
+    is missed, whatever the groups' sizes.
     """
     least = groups.groupBy("signature").agg(F.min("key").alias("dst"))
     first = groups.join(least, "signature").groupBy(F.col("key").alias("src")).agg(F.min("dst").alias("dst"))
-    links = staged(similar_pairs(first.where("src <> dst"), sets), "links")
+    links = staged(similar_pairs(first.where("src <> dst"), shapes, elements_of), "links")
     classes = connected_components(links)
     placed = groups.join(classes.withColumnRenamed("id", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where(
         "lo < hi").select("signature")
-    open_ = staged(placed.join(mixed, "signature").join(sets.select("key", "n", "sketch"), "key"), "open")
+    open_ = staged(placed.join(mixed, "signature"), "open").join(shapes.select("key", "n", "sketch"), "key")
     a, b = open_.alias("a"), open_.alias("b")
-    differ = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_LONGS)),
+    differ = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_BYTES // 8)),
                  F.lit(0))
-    total = F.col("a.n") + F.col("b.n")
     may = ((F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") < F.col("b.component"))
            & (100 * F.least("a.n", "b.n") >= PERCENT * F.greatest("a.n", "b.n"))
-           & (differ * (100 + PERCENT) <= total * (100 - PERCENT)))
+           & (differ * (100 + PERCENT) <= (F.col("a.n") + F.col("b.n")) * (100 - PERCENT)))
     rest = a.join(b, may).select(F.col("a.key").alias("src"), F.col("b.key").alias("dst")).distinct()
-    return connected_components(links.union(similar_pairs(rest, sets)))
+    return connected_components(links.union(similar_pairs(rest, shapes, elements_of)))

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.near import PERCENT, mix, shared_signatures, shingle_columns, similar_classes
+from tidewater.llm.near import PERCENT, mix, set_columns, shared_signatures, similar_classes
 from tidewater.llm.shared import staged
 from tidewater.tables import read_table
 
@@ -73,15 +73,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    shape = shingle_columns("text")
-    found = staged(docs.select("doc_id", shape.alias("s")).select("doc_id", "s.key", "s.n"), "shingles")
+    found = staged(docs.select("doc_id", set_columns("text", elements=False).alias("s")).select("doc_id", "s.*"), "shingles")
     groups = staged(shared_signatures(docs, signatures), "signatures")
     first = found.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
-    wanted = first.join(groups.select("key").distinct(), "key").select(F.col("first").alias("doc_id"))
-    # One document stands for each set; a repeated doc_id may bring its other texts along.
-    sets = docs.join(wanted, "doc_id", "left_semi").select(shape.alias("s")).select("s.*")
-    sets = staged(sets.dropDuplicates(["key"]), "sets")
-    classes = similar_classes(groups, sets)
+    shapes = found.join(groups.select("key").distinct(), "key", "left_semi").drop("doc_id").dropDuplicates(["key"])
+
+    def elements_of(keys: DataFrame) -> DataFrame:
+        # One document stands for each set; a repeated doc_id may bring its other texts along.
+        wanted = staged(first.join(keys, "key").select(F.col("first").alias("doc_id")), "wanted")
+        sets = docs.join(wanted, "doc_id", "left_semi").select(set_columns("text", elements=True).alias("s"))
+        return sets.select("s.*").dropDuplicates(["key"])
+
+    classes = similar_classes(groups, staged(shapes, "shapes"), elements_of)
     grouped = first.join(classes.withColumnRenamed("id", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
     least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
