@@ -19,6 +19,8 @@ from tidewater.llm.shared import connected_components, staged
 SHINGLE_WORDS = 5
 #: Sets are linked when PERCENT * union <= 100 * intersection.
 PERCENT = 80
+#: How often classes look for partners before pairs are compared, and how many each of them asks.
+ROUNDS, PARTNERS = 2, 4
 CACHED_WORDS = 500_000
 #: Bytes in a set's short parity sketch: each element flips one of its bits.
 SKETCH_BYTES = 128
@@ -213,17 +215,24 @@ def similar_classes(groups: DataFrame, shapes: DataFrame,
 
     ``groups`` (signature, key) holds every two similar sets under a common signature at least once,
     ``shapes`` (key, n, sketch, parity) has each key once, and ``elements_of`` returns (key, elements)
-    for given keys. First each set is compared with one other of its groups, so that a large group of
-    near copies becomes one class without meeting in pairs. Then every two sets that share a signature
-    but not yet a class are compared, unless their sizes or sketches rule them out. No similar pair
-    is missed, whatever the groups' sizes.
+    for given keys. In two rounds every class (at first, every set) is compared with up to four others
+    of its groups, so that a large group of near copies becomes one class without meeting in pairs. Then every two sets that share a signature but not a class are compared, unless
+    their sizes or sketches rule them out. No similar pair is missed, whatever the groups' sizes.
     """
-    least = groups.groupBy("signature").agg(F.min("key").alias("dst"))
-    first = groups.join(least, "signature").groupBy(F.col("key").alias("src")).agg(F.min("dst").alias("dst"))
-    links = staged(similar_pairs(first.where("src <> dst"), shapes, elements_of), "links")
-    classes = connected_components(links)
-    placed = groups.join(classes.withColumnRenamed("id", "key"), "key", "left").withColumn(
-        "component", F.coalesce("component", "key"))
+    links, placed = None, groups.withColumn("component", F.col("key"))
+    for turn in range(ROUNDS):
+        heads = placed.groupBy("signature").agg(F.min(F.struct("component", "key")).alias("head"))
+        others = placed.join(heads, "signature").where("component <> head.component")
+        # Each order of the heads gives a class one partner to ask, and other ones in the next round.
+        partners = [F.min(F.struct(F.xxhash64("head.key", F.lit(turn * PARTNERS + i)), F.col("key").alias("src"),
+                                   F.col("head.key").alias("dst"))) for i in range(PARTNERS)]
+        asked = others.groupBy("component").agg(F.array(*partners).alias("pairs")).select(
+            F.explode("pairs").alias("pair")).select("pair.src", "pair.dst").distinct()
+        found = staged(similar_pairs(asked, shapes, elements_of), "links")
+        links = links.union(found) if links else found
+        classes = connected_components(links)
+        placed = staged(groups.join(classes.withColumnRenamed("id", "key"), "key", "left").withColumn(
+            "component", F.coalesce("component", "key")), "placed")
     mixed = placed.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where(
         "lo < hi").select("signature")
     open_ = staged(placed.join(mixed, "signature"), "open").join(shapes.select("key", "n", "sketch"), "key")
