@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import work_dir
+
 
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -21,12 +23,13 @@ def with_sequence(df: DataFrame, order: Sequence[Column], name: str = "seq_no",
                   partitions: int | None = None) -> DataFrame:
     """Number rows 1..n without gaps in ``order`` (which should be unique).
 
-    The per-partition counts and the local numbers read the same range exchange: Spark
-    reuses an identical exchange within a query (on by default), so both sides see one set
-    of range bounds, and a lost executor's map output is recomputed with that partitioner.
+    The range-partitioned rows are written to the shared work folder with their partition's
+    number first, so that the counts and the local numbers are taken from one copy.
     """
     n = partitions or _shuffle_partitions(df)
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
+    path = work_dir(df.sparkSession, "sequence")
+    df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     # One row per range partition, so this single-partition window is bounded by n.
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ SCHEDULE_ZONE = "Australia/Sydney"
 
 
 def _now(as_of: str):
-    return F.lit(parse_utc(as_of).replace(tzinfo=None)).cast("timestamp_ntz")
+    return F.lit(parse_utc(as_of).replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
 
 
 def availability_actions(spark: SparkSession, sf_dir: str, as_of: str = SCHEDULE_AS_OF,

@@ -16,8 +16,7 @@ from tidewater.functions.time import day_bounds_ms, epoch_ms_of, previous_day, u
 from tidewater.operators import logs as ops
 from tidewater.operators.transforms import pack_manifest, route_rows
 from tidewater.session import use_utc, work_dir
-from tidewater.sources.sinks import write_partitioned
-from tidewater.tables import read_table
+from tidewater.tables import read_table, stream_table
 
 AS_OF = "2026-03-20T06:00:00Z"
 
@@ -52,10 +51,12 @@ def read_archive(spark: SparkSession, root: str, day: str | None = None) -> Data
 def archive_events(spark: SparkSession, events: DataFrame, groups: DataFrame, root: str, as_of: str) -> str:
     """Write one day's events of ``groups`` under ``root``; returns the day key.
 
-    One job covers all groups; re-running replaces only that day's partitions.
+    One job covers all groups; re-running replaces the whole day, groups that are no longer active included.
     """
     start, end, key = _day(as_of)
-    write_partitioned(ops.day_events(events, groups, start, end, key), root, ["day", "group_key"])
+    rows = ops.day_events(events, groups, start, end, key).drop("day").hint("rebalance", "group_key")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("group_key")
+     .parquet(f"{root}/day={key}"))
     return key
 
 
@@ -368,8 +369,7 @@ def stream_log_events_to_archive(spark: SparkSession, sf_dir: str, every: str |
 
     use_utc(spark)
     root = work_dir(spark, "log-archive-stream")
-    events = (spark.readStream.schema(LOG_EVENTS_SCHEMA).option("pathGlobFilter", "log_events.parquet")
-              .parquet(sf_dir))
+    events = stream_table(spark, sf_dir, "log_events", LOG_EVENTS_SCHEMA)
     query = archive_stream(events, f"{root}/archive", f"{root}/_checkpoint", every=every)
     query.awaitTermination()
     return read_archive(spark, f"{root}/archive")
