@@ -7,7 +7,7 @@ from tokenizers import Tokenizer as Library
 
 from tidewater.llm.bpe import Tokenizer, decode_ids, encode_text
 from tidewater.llm.language import keep_known_language, language_of, learn_languages
-from tidewater.llm.packing import WINDOW, pack_documents
+from tidewater.llm.packing import WINDOW, PieceTokenizer, pack_documents
 from tidewater.llm.quality import learn_quality, quality_of
 from tidewater.llm.shared import held_out, share_file
 
@@ -59,6 +59,16 @@ def test_bpe_matches_the_tokenizers_library(spark, odd_docs, tokenizer_dir):
     assert all((r["text"] or "") == r["t"] for r in back.collect())
 
 
+def test_pieces_are_encoded_as_the_tokenizers_library_does(tokenizer_dir):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    own, library = PieceTokenizer(path), Library.from_file(path)
+    letters = [chr(c) for c in [*range(0x370), *range(0x1E00, 0x2030), 0x212A, 0x212B]]
+    texts = [f"{c}a b{c}! X{c}Y, {c}" for c in letters]
+    texts += ["", " ", "\n\n", "...", "it's o'Clock.'s a.'T", "<|endoftext|>, a<|endoftext|>.", "ab.\u0301 c"]
+    for text, ids in zip(texts, own.encode(texts)):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_packing_holds_every_token_once(spark, odd_docs, tokenizer_dir):
     library = Library.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
     name = share_file(spark, f"{tokenizer_dir}/word_bpe_49k.json")
