@@ -80,6 +80,26 @@ def availability_actions(resources: DataFrame, policy: DataFrame, now_utc: Colum
     return m.select("resource_id", "kind", action.alias("action")).where(F.col("action").isNotNull()).distinct()
 
 
+def ignored_schedule_tags(resources: DataFrame, policy: DataFrame, schedules: Sequence[str]) -> DataFrame:
+    """Tags that name one of ``schedules``, in any letter case, but match no policy row of their kind.
+
+    ``scheduled`` tells whether another tag of the same resource is obeyed. Only kinds that the
+    policy covers count. The policy is a handful of rows, so it is broadcast.
+    """
+    p = policy.select(F.col("kind").alias("p_kind"), F.col("tag_key").alias("p_key"), F.col("tag_value").alias("p_value"))
+    by_kind = p.groupBy(F.col("p_kind").alias("kind")).agg(F.collect_set(F.struct("p_key", "p_value")).alias("rules"))
+
+    def obeyed(tag: Column) -> Column:
+        return F.exists("rules", lambda r: (r.p_value == tag.value) & (r.p_key.isNull() | r.p_key.eqNullSafe(tag.key)))
+
+    tags = F.filter("tags", lambda t: t.value.isNotNull())
+    r = resources.join(F.broadcast(by_kind), "kind").select("resource_id", "kind", "rules", tags.alias("tags"))
+    ignored = F.filter("tags", lambda t: ~obeyed(t) & t.value.rlike("(?i)" + "|".join(schedules)))
+    return r.select("resource_id", "kind", F.explode(F.array_distinct(ignored)).alias("t"),
+                    F.exists("tags", obeyed).alias("scheduled")).select(
+        "resource_id", "kind", F.col("t.key").alias("tag_key"), F.col("t.value").alias("tag_value"), "scheduled").distinct()
+
+
 def action_summary(actions: DataFrame) -> DataFrame:
     """Count and sorted id list per resource kind and action."""
     return actions.groupBy("kind", "action").agg(

@@ -172,6 +172,12 @@ def groups_to_reexport(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def unexported_events(events: DataFrame, exported: DataFrame) -> DataFrame:
+    """Events whose group and UTC day are not in ``exported`` (group_name, from_ms: the day's start)."""
+    start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(DAY_MS))
+    return events.withColumn("from_ms", start).join(exported.distinct(), ["group_name", "from_ms"], "left_anti").drop("from_ms")
+
+
 def volume_by_group_day(events: DataFrame) -> DataFrame:
     """Events, message bytes and late arrivals per group and UTC event day."""
     day_start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(DAY_MS))

@@ -29,6 +29,12 @@ def action_summary(spark: SparkSession, sf_dir: str, as_of: str = SCHEDULE_AS_OF
     return ops.action_summary(availability_actions(spark, sf_dir, as_of))
 
 
+def ignored_availability_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tags that name an availability schedule but are not obeyed, such as misspelt keys or
+    values, and whether another tag schedules the resource after all."""
+    return ops.ignored_schedule_tags(read_table(spark, sf_dir, "inventory"), ops.policy_table(spark), ["8x5", "8x0"])
+
+
 def tagged_resources(spark: SparkSession, sf_dir: str, key: str = "Availability",
                      values: tuple[str, ...] = ("8x5", "8x0")) -> DataFrame:
     """Resources carrying a tag with ``key`` and one of ``values``."""
@@ -105,6 +111,18 @@ m AS (
 )
 SELECT DISTINCT resource_id, kind, action FROM m WHERE action IS NOT NULL"""
 
+IGNORED_AVAILABILITY_TAGS_SQL = """
+WITH t AS (SELECT resource_id, kind, unnest(tags) AS t FROM inventory WHERE kind IN ('instance', 'db_cluster', 'db_instance')),
+o AS (
+  SELECT resource_id, kind, t.key AS tag_key, t.value AS tag_value,
+         CASE WHEN kind = 'instance' THEN t.value IN ('{"availability": "8x5"}', '{"availability": "8x0"}')
+              ELSE coalesce(t.key = 'Availability', false) AND t.value IN ('8x5', '8x0') END AS obeyed
+  FROM t WHERE t.value IS NOT NULL
+)
+SELECT DISTINCT resource_id, kind, tag_key, tag_value,
+       resource_id IN (SELECT resource_id FROM o WHERE obeyed) AS scheduled
+FROM o WHERE NOT obeyed AND regexp_matches(tag_value, '8x[05]', 'i')"""
+
 ACTION_SUMMARY_SQL = "WITH a AS (" + AVAILABILITY_ACTIONS_SQL + """
 )
 SELECT kind, action, count(DISTINCT resource_id)::BIGINT AS resources,

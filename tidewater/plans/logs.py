@@ -15,7 +15,8 @@ from tidewater.functions.json import fan_out
 from tidewater.functions.time import day_bounds_ms, epoch_ms_of, previous_day, unpadded_day
 from tidewater.operators import logs as ops
 from tidewater.operators.transforms import pack_manifest, route_rows
-from tidewater.session import use_utc, work_dir
+from tidewater.session import list_names, use_utc, work_dir
+from tidewater.sources.sinks import write_partitioned
 from tidewater.tables import read_table, stream_table
 
 AS_OF = "2026-03-20T06:00:00Z"
@@ -174,6 +175,35 @@ def groups_needing_reexport(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.groups_to_reexport(export_task_outcomes(spark, sf_dir))
 
 
+def backfill_log_archive(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, root: str | None = None) -> DataFrame:
+    """Archive every past day of every group that no export task covered successfully.
+
+    Returns the recovered groups and days, counted in the archive at ``root`` (by default a new
+    one). What it holds of other groups stays, also where they share a folder with a missing one.
+    """
+    use_utc(spark)
+    root = root or work_dir(spark, "log-archive")
+    _, last_ms, _ = _day(as_of)
+    done = export_task_outcomes(spark, sf_dir).where(F.col("outcome") == "succeeded").select("group_name", "from_ms")
+    events = read_table(spark, sf_dir, "log_events").where(F.col("event_ms") <= F.lit(last_ms))
+    missing = ops.unexported_events(events, done)
+    pairs_path = work_dir(spark, "missing-days")
+    ops.archive_layout(missing).select("day", "group_key", "group_name").distinct().write.parquet(pairs_path)
+    pairs = spark.read.parquet(pairs_path)
+    rows = ops.archive_layout(missing)
+    if list_names(spark, root):
+        # Folders are replaced whole, so other groups' rows in them are copied first.
+        others = read_archive(spark, root).join(pairs.select("day", "group_key").distinct(), ["day", "group_key"], "left_semi").join(
+            pairs, ["day", "group_key", "group_name"], "left_anti")
+        kept = work_dir(spark, "kept-archive-rows")
+        others.write.parquet(kept)
+        rows = rows.unionByName(spark.read.schema(others.schema).parquet(kept))
+    write_partitioned(rows, root, ["day", "group_key"])
+    found = read_archive(spark, root).join(pairs, ["day", "group_key", "group_name"], "left_semi")
+    return found.groupBy("group_name", "day", "group_key").agg(
+        F.count(F.lit(1)).alias("events"), F.coalesce(F.sum(F.octet_length("message")), F.lit(0)).alias("message_bytes"))
+
+
 def fan_out_work_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One work row per element of each run's ``logGroups`` list, position kept."""
     runs = read_table(spark, sf_dir, "step_runs")
@@ -317,6 +347,16 @@ FROM outcomes GROUP BY group_name, from_ms
 HAVING count(*) FILTER (WHERE outcome = 'failed') > 0
    AND count(*) FILTER (WHERE outcome = 'succeeded') = 0"""
 
+BACKFILL_LOG_ARCHIVE_SQL = "WITH outcomes AS (" + EXPORT_TASK_OUTCOMES_SQL + """
+)
+SELECT group_name, strftime(make_timestamp(event_ms * 1000), '%Y-%-m-%-d') AS day, replace(group_name, '/', '-') AS group_key,
+       count(*)::BIGINT AS events, sum(octet_length(encode(message)))::BIGINT AS message_bytes
+FROM log_events e
+WHERE event_ms < epoch_ms(TIMESTAMP '2026-03-20 00:00:00')
+  AND NOT EXISTS (SELECT 1 FROM outcomes o WHERE o.outcome = 'succeeded' AND o.group_name = e.group_name
+                                             AND o.from_ms = e.event_ms - e.event_ms % 86400000)
+GROUP BY ALL"""
+
 ROUTE_STEP_RUNS_SQL = """
 SELECT run_id, status_code,
        CASE WHEN status_code = '200' THEN 'Push to S3'
