@@ -3,11 +3,14 @@
 from pyspark.sql import functions as F
 
 from tidewater.functions.json import parse_json_object
+from tidewater.operators.logs import archive_layout
 from tidewater.operators.ranking import with_sequence
+from tidewater.operators.transforms import sample_rows
 from tidewater.plans import changes, inventory, logs
 from tidewater.session import work_dir
-from tidewater.sources.sinks import parquet_to_csv, read_csv_back
+from tidewater.sources.sinks import parquet_to_csv, read_csv_back, write_partitioned
 from tidewater.streaming.changelog import ChangeLog
+from tidewater.streaming.changes import TableDef
 
 
 def split_table(spark, data_dir, name, key):
@@ -77,7 +80,7 @@ def test_schedule_does_not_depend_on_the_session_time_zone(spark, data_dir):
 
 
 def test_only_one_whole_json_object_counts(spark):
-    texts = {'{"a":1}': True, ' {"a":{"b":[1]}}\n': True, '{"a":1} xyz': False, '{"a":1}{"b":2}': False, '{"a":1}]': False,
+    texts = {'{"a":1}': True, '{"a":1,"a":2}': True, ' {"a":{"b":[1]}}\n': True, '{"a":1} xyz': False, '{"a":1}{"b":2}': False, '{"a":1}]': False,
              '{"a":1},{"b":2}': False, "[1]": False, "": False, None: False, '{"a":1': False}
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(parse_json_object(F.col("t")).isNotNull()).collect()] == list(texts.values())
@@ -90,3 +93,39 @@ def test_csv_round_trip_keeps_marker_like_texts(spark):
     df = spark.read.parquet(f"{path}/in")
     back = read_csv_back(spark, parquet_to_csv(spark, df, f"{path}/out"), df.schema)
     assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_sample_does_not_depend_on_the_files(spark):
+    rows = spark.range(40_000).selectExpr("id % 30000 as a", "if(id % 3 = 0, null, cast(id % 30000 as string)) as b").union(
+        spark.range(250_000).selectExpr("-1L", "'frequent'"))
+    samples = []
+    for files in (1, 7):
+        path = work_dir(spark, "sampled")
+        rows.repartition(files).write.parquet(path)
+        samples.append(sorted(map(str, sample_rows(spark.read.parquet(path), 0.01, 5).collect())))
+    assert samples[0] == samples[1]
+    frequent = sum("frequent" in r for r in samples[0])
+    assert abs(frequent - 2500) < 200 and abs(len(samples[0]) - frequent - 400) < 80
+
+
+def test_backfill_keeps_other_groups_of_a_shared_folder(spark):
+    tables, root, day = work_dir(spark, "tables"), work_dir(spark, "archive"), 1_773_014_400_000  # 2026-03-09
+    spark.createDataFrame([("/a/b", "s", day + 5, day + 9, "exported"), ("/a-b", "s", day + 7, day + 9, "missing"),
+                           ("/a-b", "s", day + 7, day + 9, "missing")],
+                          logs.LOG_EVENTS_SCHEMA).write.parquet(f"{tables}/log_events.parquet")
+    spark.sql(f"""SELECT 't' AS task_id, '/a/b' AS group_name, {day}L AS from_ms, 'COMPLETED' AS status,
+                  timestamp'2026-03-10 01:00:00' AS observed_at""").write.parquet(f"{tables}/export_status.parquet")
+    exported = spark.read.parquet(f"{tables}/log_events.parquet").where("message = 'exported'")
+    write_partitioned(archive_layout(exported), root, ["day", "group_key"])
+    for _ in range(2):
+        found = logs.backfill_log_archive(spark, tables, root=root).collect()
+        assert [tuple(r) for r in found] == [("/a-b", "2026-3-9", "-a-b", 2, 14)]
+        assert sorted(r["message"] for r in logs.read_archive(spark, root).collect()) == ["exported", "missing", "missing"]
+
+
+def test_a_replayed_rename_keeps_the_oldest_name():
+    table = TableDef()
+    table.apply_definition([("a", "string")], None)
+    for old, new in (("a", "b"), ("b", "c"), ("b", "c")):
+        table.apply_definition([(new, "string")], [old])
+    assert table.aliases == {"c": ["b", "a"]} and table.version == 2

@@ -17,10 +17,10 @@ from tidewater.operators.transforms import char_counts, keyed_sample, pack_manif
 
 # People rows made up for the test, with the odd missing spellings.
 DIRTY_PEOPLE = [
-    ("James", "Smith", "M", 30),
-    ("Anna", "Rose", "", 41),
-    ("Robert", "Williams", None, 62),
-    ("Maria", "Jones", "F", None),
+    ("Ines", "Okafor", "M", 34),
+    ("Tomas", "Lindqvist", "", 45),
+    ("Priya", "Haddad", None, 27),
+    ("Wanda", "Ferreira", "F", None),
     ("Nullable", "Null", "NULL", 1),
     ("NaN", "NA", " ", 2),
 ]
@@ -46,15 +46,15 @@ def test_filter_missing_forms(spark):
     assert filter_missing(df, ["Gender", "Age"], "all").count() == 1
     assert filter_missing(df, ["Gender", "Age"], "any").count() == 3
     got = {r.firstName for r in filter_null_or_token(df, "Gender", "SecondName", "Null").collect()}
-    assert got == {"Robert", "Nullable", "X"}
+    assert got == {"Priya", "Nullable", "X"}
 
 
-SALARIES = [("a", 70000), ("b", 70000), ("c", 60000), ("d", 60000), ("e", 50000), ("f", 40000), ("g", None)]
+SALARIES = [("a", 81500), ("b", 81500), ("c", 72250), ("d", 72250), ("e", 64000), ("f", 39900), ("g", None)]
 
 
 def test_nth_highest_and_dense_rank(spark):
     df = spark.createDataFrame(SALARIES, "employee_name string, salary long")
-    assert [r.salary for r in nth_highest(df, "salary", 2).collect()] == [60000]
+    assert [r.salary for r in nth_highest(df, "salary", 2).collect()] == [72250]
     assert nth_highest(df, "salary", 9).count() == 0
     ranks = {r.employee_name: r.rank for r in dense_rank_desc(df, "salary").collect()}
     assert ranks == {"a": 1, "b": 1, "c": 2, "d": 2, "e": 3, "f": 4, "g": None}

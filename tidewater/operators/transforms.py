@@ -42,11 +42,8 @@ def route_rows(col: Column, cases: Sequence[tuple[str, str]], default: str) -> C
 
 
 def row_identity(df: DataFrame) -> list[Column]:
-    """A stable per-row identity of a file scan: file path plus row index in the file.
-
-    Unlike ``monotonically_increasing_id`` it does not depend on how files are split into
-    partitions, so a keyed sample is the same on any cluster size.
-    """
+    """A per-row identity of a file scan that does not depend on how files are split into
+    partitions: file path plus row index in the file."""
     return [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
 
 
@@ -61,8 +58,25 @@ def keyed_sample(df: DataFrame, fraction: float, seed: int, key: Sequence[Column
     return df.where(h < F.lit(int(round(fraction * scale))))
 
 
+def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Bernoulli sample decided by each row's values and, for repeated rows, its copy number.
+
+    The same seed and rows give the same sample whatever files or partitions hold them. Counting
+    copies takes one shuffle; a very frequent row is one row there, and its copies are then told
+    apart in blocks. Columns must be ones that Spark can group by.
+    """
+    cols, block = df.columns, 100_000
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    blocks = counted.withColumn("__from", F.explode(F.sequence(F.lit(1).cast("bigint"), "__n", F.lit(block).cast("bigint"))))
+    copies = blocks.withColumn("__copy", F.explode(F.sequence("__from", F.least("__n", F.col("__from") + block - 1))))
+    return keyed_sample(copies, fraction, seed, [*map(F.col, cols), F.col("__copy")]).select(*cols)
+
+
 def sample_file_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keyed sample of a file-backed DataFrame, keyed by each row's file position."""
+    """Keyed sample of a file-backed DataFrame, keyed by each row's file position.
+
+    It needs no shuffle, which suits estimates; other files with the same rows give another sample.
+    """
     cols = df.columns
     return keyed_sample(df.select(*cols, "_metadata"), fraction, seed, row_identity(df)).select(*cols)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.sizing import TARGET_FILE_BYTES, estimate_output
-from tidewater.operators.transforms import sample_file_rows
+from tidewater.operators.transforms import sample_rows
 from tidewater.session import work_dir
 from tidewater.sources.files import read_parquet
 from tidewater.sources.sinks import parquet_to_csv, read_csv_back
@@ -34,9 +34,9 @@ def estimate_csv_output_size(spark: SparkSession, sf_dir: str, fraction: float =
 
 
 def sample_log_events(spark: SparkSession, sf_dir: str, fraction: float = 0.01, seed: int = SAMPLE_SEED) -> DataFrame:
-    """A repeatable Bernoulli sample of log events, independent of partitioning."""
+    """A repeatable Bernoulli sample of log events, the same for any files and partitions that hold them."""
     src = spark.read.parquet(f"{sf_dir.rstrip('/')}/log_events.parquet")
-    return sample_file_rows(src, fraction, seed)
+    return sample_rows(src, fraction, seed)
 
 
 PARQUET_TO_SIZED_CSV_SQL = "SELECT group_name, stream_name, event_ms, ingest_ms, message FROM log_events"
