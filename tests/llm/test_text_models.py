@@ -31,6 +31,14 @@ def test_language_of_odd_texts(spark, odd_docs):
     assert [r["lang"] for r in nothing] == ["und"]
 
 
+def test_copies_of_one_text_leave_a_language_its_dictionary(spark):
+    own = spark.range(300).selectExpr("concat('gemeinsam ', sha2(string(id), 256)) as text", "'de' as lang")
+    copies = spark.range(200_000).selectExpr("'immer derselbe Satz' as text", "'de' as lang")
+    plain, crowded = learn_languages(own), learn_languages(own.union(copies))
+    assert crowded["de"].count(b"gemeinsam") > 50
+    assert abs(crowded["de"].count(b"gemeinsam") - plain["de"].count(b"gemeinsam")) <= 2
+
+
 def test_quality_tells_held_out_documents_apart(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").join(
         spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id")

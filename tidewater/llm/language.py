@@ -39,16 +39,19 @@ def learn_languages(docs: DataFrame, text: str = "text", label: str = "lang", sa
                     dictionary_bytes: int = 65536) -> dict[str, bytes]:
     """One dictionary per label, from about ``sample_docs`` distinct texts of that label.
 
-    The sample is chosen by the texts' hashes, so it repeats on any cluster. Whole texts are taken
+    The sample is chosen by the texts' hashes, so it repeats on any cluster; how often a text is
+    repeated does not change its chance or that of the others. Whole texts are taken
     while they fit into ``dictionary_bytes``. Rows with a NULL text or label teach nothing. The
     most frequent label comes first.
     """
     rows = docs.select(F.col(text).alias("t"), F.col(label).alias("l")).where("t is not null and l is not null")
-    counts = {r["l"]: r["count"] for r in rows.groupBy("l").count().collect()}
+    hashed = rows.select("l", F.xxhash64("t").alias("h")).groupBy("l", "h").count()
+    sizes = hashed.groupBy("l").agg(F.sum("count").alias("texts"), F.count("h").alias("distinct")).collect()
+    counts = {r["l"]: r["texts"] for r in sizes}
     if not counts:
         return {}
     place = F.pmod(F.xxhash64("t"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    share = F.create_map(*[F.lit(x) for l, n in counts.items() for x in (l, min(1.0, sample_docs / n))])
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["l"], min(1.0, sample_docs / r["distinct"]))])
     sample = rows.where(place < share[F.col("l")]).distinct().select("l", "t", F.xxhash64("t").alias("h"))
     learned: dict[str, bytes] = {}
     for row in sorted(sample.collect(), key=lambda r: (r["l"], r["h"])):
