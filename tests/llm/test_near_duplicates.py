@@ -69,6 +69,18 @@ def test_repeated_passages_stay_in_their_first_document(spark, odd_docs):
     assert without_repeats(odd_docs).count() == 12
 
 
+def test_passages_inside_and_across_lines_are_cut(spark):
+    words = [f"shared{i}" for i in range(55)]
+    own = [" ".join(f"own{d}x{i}" for i in range(120)) for d in range(5)]
+    short_lines = "\n".join(" ".join(words[i:i + 11]) for i in range(0, 55, 11))
+    passage = " ".join(words)
+    rows = [(1, f"{own[0]} {passage} end"), (2, f"{own[1]} {passage} {own[2]}"), (3, f"{own[3]}\n{short_lines}\nlast"),
+            (3, f"{own[4]} {' '.join(words[:39])}"), (4, f"{passage} tail\n\n{passage}")]
+    cut = without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in cut) == sorted([
+        rows[0], (2, f"{own[1]} {own[2]}"), (3, f"{own[3]}\nlast"), rows[3], (4, "tail\n")])
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 16))
