@@ -29,9 +29,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document, by doc_id, of each class of near duplicates."""
-    repeats = staged(similar_documents(docs).where("doc_id <> component_id").select("doc_id"), "repeats")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first row, by doc_id, of each class of near duplicates. Rows may share a doc_id."""
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "rows")
+    classes = staged(similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text")).where("n_shingles > 0").select(
+        F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row"), "classes")
+    first = classes.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    repeats = classes.join(first, "component_id").where("row <> first.row").select("row")
+    return rows.join(repeats, "row", "left_anti").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

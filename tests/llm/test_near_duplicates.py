@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_class
 from tidewater.llm.fingerprints import fingerprint_of, learn_lexicon, likeness
 from tidewater.llm.paragraphs import without_repeats
 from tidewater.llm.shared import connected_components
@@ -56,6 +57,13 @@ def test_similar_documents_equal_brute_force(spark, odd_docs):
     assert sorted(map(tuple, found)) == sorted((i, len(s), want[i]) for i, s in sets.items())
 
 
+def test_one_row_of_each_class_stays_when_ids_repeat(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(5, a), (5, a), (2, b), (2, b), (7, b + " more"), (7, c), (9, None), (9, None), (1, a + " more")]
+    kept = keep_one_of_each_class(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a + " more"), (2, b), (7, c), (9, None), (9, None)], key=str)
+
+
 def test_repeated_passages_stay_in_their_first_document(spark, odd_docs):
     passage = " ".join(f"passage{i}" for i in range(60))
     edited = passage.replace("passage30", "edited")
