@@ -90,3 +90,13 @@ def test_packing_holds_every_token_once(spark, odd_docs, tokenizer_dir):
         assert list(sequence.offset) == [0, *sequence.length.cumsum()[:-1]]
         assert total == WINDOW or total & (total - 1) == 0
     assert pack_documents(odd_docs.limit(0), name).isEmpty()
+
+
+def test_related_documents_meet_from_any_partition(spark, tokenizer_dir):
+    name = share_file(spark, f"{tokenizer_dir}/word_bpe_49k.json")
+    topics = ["river boat water", "piano violin opera", "bread butter cheese", "planet comet orbit"]
+    rows = [(10 * half + i, f"{topic} " * 680) for half in range(2) for i, topic in enumerate(topics)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartitionByRange(2, "doc_id")
+    pieces = pack_documents(docs, name).toPandas()
+    together = pieces.groupby("sequence_id").doc_id.apply(set)
+    assert all(any({i, 10 + i} <= found for found in together) for i in range(4))

@@ -1,15 +1,18 @@
 """Packing of documents into training sequences, guided by lexical retrieval.
 
-Each task cuts its documents into shards and builds a BM25 inverted index over each. A sequence
+Documents are sorted by their strongest BM25 terms, so that related ones meet in the same shard, and
+each shard gets an inverted index. Terms are weighed by how often all documents hold them. A sequence
 starts with a seed document; the index returns the seed's nearest unused neighbours, which fill the
 rest of the window, the last one cut to fit.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from array import array
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -19,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewater.llm.shared import share_file
+from tidewater.llm.shared import share_file, staged
 from tidewater.tables import read_table
 
 WINDOW, END_OF_DOCUMENT = 4096, 2
 #: A shard's documents are indexed and packed together; larger shards find closer neighbours.
 SHARD_TOKENS = 4_000_000
-#: The seed's rarest terms are its query: common ones hardly change the order of neighbours.
+#: So many of a document's strongest terms decide where it is sorted in.
+ROUTE_TERMS = 4
+#: The seed's rarest terms are its query.
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 CACHED_PIECES = 500_000
@@ -59,22 +64,46 @@ def load_tokenizer(name: str) -> PieceTokenizer:
     return PieceTokenizer(SparkFiles.get(name))
 
 
+@dataclass
+class TermStatistics:
+    """What BM25 needs to know of all documents: their number, mean length and, by term, how many hold it."""
+
+    docs: int
+    mean_tokens: float
+    frequency: np.ndarray
+
+    def weights(self, term: np.ndarray, count: np.ndarray, tokens: np.ndarray | int) -> np.ndarray:
+        """The BM25 weight of terms that stand ``count`` times in documents of so many tokens."""
+        idf = np.log(1 + (self.docs - self.frequency[term] + 0.5) / (self.frequency[term] + 0.5))
+        return idf * count * (K1 + 1) / (count + K1 * (1 - B + B * tokens / self.mean_tokens))
+
+    def strongest(self, doc: np.ndarray) -> list[int]:
+        """The document's terms of greatest weight that other documents hold too, best first."""
+        term, count = np.unique(doc, return_counts=True)
+        shared = self.frequency[term] > 1
+        term, count = term[shared], count[shared]
+        return term[np.argsort(-self.weights(term, count, len(doc)), kind="stable")[:ROUTE_TERMS]].tolist()
+
+
 class Bm25Index:
     """Inverted index over one shard: for each term its documents and their weights."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], statistics: TermStatistics):
         terms = [np.unique(d, return_counts=True) for d in docs]
         size = np.array([len(d) for d in docs], np.float64)
         doc = np.repeat(np.arange(len(docs)), [len(t) for t, _ in terms])
         term = np.concatenate([t for t, _ in terms])
-        count = np.concatenate([c for _, c in terms]).astype(np.float64)
+        weight = statistics.weights(term, np.concatenate([c for _, c in terms]), size[doc])
         order = np.argsort(term, kind="stable")
         self.terms, first, self.frequency = np.unique(term[order], return_index=True, return_counts=True)
-        self.first, self.doc = first, doc[order]
-        idf = np.log(1 + (len(docs) - self.frequency + 0.5) / (self.frequency + 0.5))
-        weight = count * (K1 + 1) / (count + K1 * (1 - B + B * size[doc] / size.mean()))
-        self.weight = weight[order] * np.repeat(idf, self.frequency)
+        self.first, self.doc, self.weight = first, doc[order], weight[order]
         self.own = [t for t, _ in terms]
+        # Whole rows of weights are faster to add for terms that many documents hold.
+        self.rows = {}
+        for t in np.flatnonzero(self.frequency > len(docs) // 8):
+            at = slice(first[t], first[t] + self.frequency[t])
+            self.rows[int(t)] = np.zeros(len(docs))
+            self.rows[int(t)][self.doc[at]] = self.weight[at]
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents that share a query term with the seed, best first; ties by position."""
@@ -82,19 +111,22 @@ class Bm25Index:
         at = at[self.frequency[at] > 1]
         at = at[np.argsort(self.frequency[at], kind="stable")[:QUERY_TERMS]]
         score = np.zeros(len(self.own))
-        for a, n in zip(self.first[at], self.frequency[at]):
-            score[self.doc[a:a + n]] += self.weight[a:a + n]
+        for t, a, n in zip(at.tolist(), self.first[at].tolist(), self.frequency[at].tolist()):
+            if t in self.rows:
+                score += self.rows[t]
+            else:
+                score[self.doc[a:a + n]] += self.weight[a:a + n]
         found = np.flatnonzero((score > 0) & unused)
         return found[np.argsort(-score[found], kind="stable")]
 
 
-def pack_shard(docs: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
+def pack_shard(docs: list[np.ndarray], statistics: TermStatistics) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that cover every document once.
 
     All sequences are full but for the shard's last tokens, which are cut into sequences whose
     lengths are powers of two, so that nothing needs padding.
     """
-    index, size = Bm25Index(docs), np.array([len(d) for d in docs])
+    index, size = Bm25Index(docs, statistics), np.array([len(d) for d in docs])
     start, unused = np.zeros(len(docs), np.int64), np.ones(len(docs), bool)
     pieces: list[tuple[int, int, int, int, int]] = []
     left, sequence, cut, waiting = int(size.sum()), 0, None, 0
@@ -122,40 +154,78 @@ def pack_shard(docs: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
     return pieces
 
 
+def term_statistics(tokens: DataFrame) -> TermStatistics:
+    """Count the terms of all documents (ids). The result is as long as the vocabulary at most."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(0, np.int64)
+        for batch in batches:
+            terms = np.concatenate([np.unique(np.frombuffer(d, np.uint32)) for d in batch["ids"]] or [found])
+            more = np.bincount(terms.astype(np.int64), minlength=len(found))
+            more[:len(found)] += found
+            found = more
+        held = np.flatnonzero(found)
+        yield pd.DataFrame({"term": held, "n": found[held]})
+
+    docs, size = tokens.agg(F.count("ids"), F.sum(F.octet_length("ids") / 4)).first()
+    counts = tokens.select("ids").mapInPandas(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(int(counts["term"].max()) + 1 if len(counts) else 0, np.int64)
+    frequency[counts["term"].to_numpy(np.int64)] = counts["n"]
+    return TermStatistics(docs, size / docs if docs else 0.0, frequency)
+
+
 def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Pack every row of ``docs`` (doc_id, text) into sequences of at most 4096 tokens.
 
     Returns one row per piece: doc_id, start and length within its document's tokens, ids (32-bit
     little-endian), doc_tokens, sequence_id and offset. A document's tokens end with id 2; a NULL or
     empty text is that id alone. Repeated rows are packed as often as they occur. Other columns are
-    ignored. Every task packs what it reads, so nothing is shuffled and a lost task packs its own
-    documents again.
+    ignored. Neighbours come from the whole table, whatever file they are in: the tokens are written
+    once and dealt out by the documents' strongest terms, and a term with very many documents is
+    split by the next ones.
     """
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = load_tokenizer(vocabulary)
+        for batch in batches:
+            for i in range(0, len(batch), 256):
+                part = batch.iloc[i:i + 256]
+                ids = [np.append(d, np.uint32(END_OF_DOCUMENT)).tobytes() for d in tokenizer.encode([t or "" for t in part["text"]])]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids})
+
+    tokens = staged(docs.select("doc_id", "text").mapInPandas(encode, "doc_id bigint, ids binary").withColumn(
+        "row", F.monotonically_increasing_id()), "tokens")
+    statistics = term_statistics(tokens)
+
+    @F.pandas_udf("array<int>")
+    def route(ids: pd.Series) -> pd.Series:
+        return pd.Series([statistics.strongest(np.frombuffer(d, np.uint32)) for d in ids], dtype=object)
+
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, base = load_tokenizer(vocabulary), TaskContext.get().partitionId() << 32
+        base = TaskContext.get().partitionId() << 32
         ids, docs, held = [], [], 0
 
         def packed() -> pd.DataFrame:
             nonlocal base
-            pieces = pack_shard(docs)
+            pieces = pack_shard(docs, statistics)
             rows = [(ids[d], start, n, docs[d][start:start + n].tobytes(), len(docs[d]), base + sequence, offset)
                     for d, start, n, sequence, offset in pieces]
             base += pieces[-1][3] + 1
             return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                texts = [t or "" for t in batch["text"].iloc[i:i + 256]]
-                ids.extend(batch["doc_id"].iloc[i:i + 256])
-                docs.extend(np.append(d, np.uint32(END_OF_DOCUMENT)) for d in tokenizer.encode(texts))
-                held += sum(map(len, docs[-len(texts):]))
+            for doc_id, content in zip(batch["doc_id"], batch["ids"]):
+                ids.append(doc_id)
+                docs.append(np.frombuffer(content, np.uint32))
+                held += len(docs[-1])
                 if held >= SHARD_TOKENS:
                     yield packed()
                     ids, docs, held = [], [], 0
         if docs:
             yield packed()
 
-    return docs.select("doc_id", "text").mapInPandas(
+    shards = max(1, math.ceil(statistics.docs * statistics.mean_tokens / SHARD_TOKENS))
+    order = ["route", "doc_id", "row"]
+    dealt = tokens.withColumn("route", route("ids")).repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    return dealt.select("doc_id", "ids").mapInPandas(
         pack, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
