@@ -7,7 +7,7 @@ from tokenizers import Tokenizer as Library
 
 from tidewater.llm.bpe import Tokenizer, decode_ids, encode_text
 from tidewater.llm.language import keep_known_language, language_of, learn_languages
-from tidewater.llm.packing import WINDOW, PieceTokenizer, pack_documents
+from tidewater.llm.packing import WINDOW, Bm25Index, PieceTokenizer, TermStatistics, pack_documents
 from tidewater.llm.quality import learn_quality, quality_of
 from tidewater.llm.shared import held_out, share_file
 
@@ -92,6 +92,17 @@ def test_packing_holds_every_token_once(spark, odd_docs, tokenizer_dir):
     assert pack_documents(odd_docs.limit(0), name).isEmpty()
 
 
+def test_neighbours_are_ranked_by_all_terms_of_the_seed():
+    rng = np.random.default_rng(4)
+    docs = [rng.choice(400, 150, p=np.arange(1, 401) / 80_200).astype(np.uint32) for _ in range(60)]
+    held = np.array([sum(t in d for d in docs) for t in range(400)])
+    index = Bm25Index(docs, TermStatistics(60, 150.0, held))
+    for seed in range(10):
+        score = [sum(np.log(1 + (60 - held[t] + 0.5) / (held[t] + 0.5)) * n * 2.2 / (n + 1.2)
+                     for t in set(docs[seed].tolist()) if (n := int((d == t).sum()))) for d in docs]
+        assert index.neighbours(seed, np.ones(60, bool)).tolist() == np.argsort(-np.array(score), kind="stable").tolist()
+
+
 def test_related_documents_meet_from_any_partition(spark, tokenizer_dir):
     name = share_file(spark, f"{tokenizer_dir}/word_bpe_49k.json")
     topics = ["river boat water", "piano violin opera", "bread butter cheese", "planet comet orbit"]

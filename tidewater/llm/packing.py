@@ -30,8 +30,6 @@ WINDOW, END_OF_DOCUMENT = 4096, 2
 SHARD_TOKENS = 4_000_000
 #: So many of a document's strongest terms decide where it is sorted in.
 ROUTE_TERMS = 4
-#: The seed's rarest terms are its query.
-QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 CACHED_PIECES = 500_000
 
@@ -106,10 +104,9 @@ class Bm25Index:
             self.rows[int(t)][self.doc[at]] = self.weight[at]
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a query term with the seed, best first; ties by position."""
+        """Unused documents that share a term with the seed, best first by all of its terms; ties by position."""
         at = np.searchsorted(self.terms, self.own[seed])
         at = at[self.frequency[at] > 1]
-        at = at[np.argsort(self.frequency[at], kind="stable")[:QUERY_TERMS]]
         score = np.zeros(len(self.own))
         for t, a, n in zip(at.tolist(), self.first[at].tolist(), self.frequency[at].tolist()):
             if t in self.rows:
