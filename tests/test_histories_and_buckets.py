@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tidewater.operators.history import with_valid_to
+from tidewater.operators.percentiles import exact_percentiles
 from tidewater.plans.changes import CHANGE_EVENTS_SCHEMA, learner_history
 from tidewater.plans.ledger import ledger_daily_upserts
 from tidewater.sources.buckets import BucketedTable
@@ -103,3 +104,11 @@ def test_daily_upserts_by_hand_and_resumed(spark, tmp_path):
     expected = [(1, "a", 11, 5, dt.date(2026, 3, 2)), (2, "b", 23, 2, dt.date(2026, 3, 3)), (3, "c", None, 3, dt.date(2026, 3, 1))]
     assert rows(found) == expected
     assert rows(ledger_daily_upserts(spark, str(tmp_path), root=f"{tmp_path}/work", buckets=2)) == expected
+
+
+def test_percentiles_equal_sorted_lists(spark):
+    draw = random.Random(5)
+    groups = {g: [draw.choice([draw.randint(-3000, 9000), 7]) for _ in range(n)] for g, n in enumerate([1, 2, 19, 20, 21, 3000])}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in [*vs, None]], "g int, v bigint")
+    found = {r["g"]: (r["half"], r["most"]) for r in exact_percentiles(df, "g", "v", {"half": 50, "most": 95}).collect()}
+    assert found == {g: tuple(sorted(vs)[-(-len(vs) * p // 100) - 1] for p in (50, 95)) for g, vs in groups.items()}
