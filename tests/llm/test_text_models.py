@@ -39,6 +39,22 @@ def test_copies_of_one_text_leave_a_language_its_dictionary(spark):
     assert abs(crowded["de"].count(b"gemeinsam") - plain["de"].count(b"gemeinsam")) <= 2
 
 
+def test_languages_of_long_texts_only_are_learned(spark):
+    long = spark.range(20).selectExpr("repeat(concat('gemeinsam und wort', id, ' schnelle braune '), 3000) as text", "'de' as lang")
+    short = spark.range(20).selectExpr("concat('the quick brown fox ', id) as text", "'en' as lang")
+    known = learn_languages(long.union(short))
+    assert set(known) == {"de", "en"} and len(known["de"]) <= 65536
+    assert {r["f"]["lang"] for r in long.select(language_of("text", known).alias("f")).collect()} == {"de"}
+
+
+def test_copies_of_one_text_leave_quality_its_sample(spark):
+    texts = spark.range(3000).selectExpr("concat('text ', sha2(string(id), 256)) as text", "int(id >= 30) as quality")
+    copies = spark.range(300_000).selectExpr("'always the same' as text", "1 as quality")
+    plain, crowded = (learn_quality(rows, sample_docs=1000) for rows in (texts, texts.union(copies)))
+    assert (plain.labels == 0).sum() == (crowded.labels == 0).sum() == 30
+    assert abs(len(plain.labels) - len(crowded.labels)) <= 2
+
+
 def test_quality_tells_held_out_documents_apart(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").join(
         spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id")

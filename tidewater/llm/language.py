@@ -41,7 +41,8 @@ def learn_languages(docs: DataFrame, text: str = "text", label: str = "lang", sa
 
     The sample is chosen by the texts' hashes, so it repeats on any cluster; how often a text is
     repeated does not change its chance or that of the others. Whole texts are taken
-    while they fit into ``dictionary_bytes``. Rows with a NULL text or label teach nothing. The
+    while they fit into ``dictionary_bytes``; a label whose texts are all too long gets the start of one.
+    Rows with a NULL text or label teach nothing. The
     most frequent label comes first.
     """
     rows = docs.select(F.col(text).alias("t"), F.col(label).alias("l")).where("t is not null and l is not null")
@@ -52,12 +53,18 @@ def learn_languages(docs: DataFrame, text: str = "text", label: str = "lang", sa
         return {}
     place = F.pmod(F.xxhash64("t"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["l"], min(1.0, sample_docs / r["distinct"]))])
-    sample = rows.where(place < share[F.col("l")]).distinct().select("l", "t", F.xxhash64("t").alias("h"))
+    sample = rows.where(place < share[F.col("l")]).distinct().select(
+        "l", F.substring("t", 1, dictionary_bytes).alias("t"), (F.length("t") > dictionary_bytes).alias("cut"),
+        F.xxhash64("t").alias("h"))
     learned: dict[str, bytes] = {}
+    starts: dict[str, bytes] = {}
     for row in sorted(sample.collect(), key=lambda r: (r["l"], r["h"])):
         words = letters(row["t"])
-        if words and len(learned.get(row["l"], b"")) + len(words) < dictionary_bytes:
+        if words and (row["cut"] or len(words) >= dictionary_bytes):
+            starts.setdefault(row["l"], words[:dictionary_bytes])
+        elif words and len(learned.get(row["l"], b"")) + len(words) < dictionary_bytes:
             learned[row["l"]] = learned.get(row["l"], b"") + words + b" "
+    learned = starts | learned
     return {l: learned[l] for l in sorted(learned, key=lambda l: (-counts[l], l))}
 
 

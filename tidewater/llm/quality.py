@@ -97,12 +97,18 @@ class QualityModel:
 
 
 def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality", sample_docs: int = 4000,
-                  axes: int = 64) -> QualityModel | None:
+                  axes: int = 64, least_docs: int = 400) -> QualityModel | None:
     """Fit on about ``sample_docs`` distinct labelled texts, chosen by their hashes (so the choice
-    repeats on any cluster). Rows with a NULL text or label teach nothing; None if there are none."""
+    repeats on any cluster), with about ``least_docs`` of each label if there are so many. How often a
+    text is repeated does not change its chance or that of the others. Rows with a NULL text or label teach nothing; None if there are none."""
     rows = labelled.select(F.col(text).alias("t"), F.col(label).cast("double").alias("y")).where(
         "t is not null and y is not null")
-    share = min(1.0, sample_docs / max(1, rows.count()))
+    distinct = {r["y"]: r["n"] for r in rows.select("y", F.xxhash64("t").alias("h")).distinct().groupBy("y").agg(
+        F.count("h").alias("n")).collect()}
+    if not distinct:
+        return None
+    share = F.create_map(*[F.lit(float(v)) for y, n in distinct.items()
+                           for v in (y, min(1.0, max(sample_docs / sum(distinct.values()), least_docs / n)))])
     counter = TermCounter()
 
     @F.pandas_udf("binary")
@@ -110,7 +116,7 @@ def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality
         return pd.Series([counter.rows([t])[0].astype(np.float16).tobytes() for t in texts])
 
     place = F.pmod(F.xxhash64("t"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    sample = rows.where(place < share).distinct().select(count_terms("t").alias("r"), "y", F.xxhash64("t").alias("h"))
+    sample = rows.where(place < share[F.col("y")]).distinct().select(count_terms("t").alias("r"), "y", F.xxhash64("t").alias("h"))
     found = sorted(sample.collect(), key=lambda r: (r["h"], r["y"]))
     if not found:
         return None
