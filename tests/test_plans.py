@@ -35,16 +35,16 @@ def test_plan_has_no_cartesian_product_or_stray_python(spark, data_dir, job):
         assert not [op for op in PYTHON_OPERATORS if op in plan]
 
 
-def test_sequence_numbering_reads_one_range_exchange(spark):
+def test_sequence_numbering_reads_one_written_copy(spark):
     from pyspark.sql import functions as F
 
     from tidewater.operators.ranking import with_sequence
 
     df = with_sequence(spark.range(1000).select((F.col("id") * 7 % 1000).alias("k")), [F.col("k")], "seq", 4)
     assert sorted(r.seq for r in df.collect()) == list(range(1, 1001))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    final = plan.split("Initial Plan")[0]
-    assert "rangepartitioning" in final and "ReusedExchange" in final
+    # Rows and offsets come from the same ranged copy, so both agree on which rows a partition holds.
+    folders = {f.split("/sequence/")[1].split("/")[0] for f in df.inputFiles()}
+    assert len(folders) == 1 and "rangepartitioning" not in df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("job,pushed,not_read", [
