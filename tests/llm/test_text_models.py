@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer as Library
 
 from tidewater.llm.bpe import Tokenizer, decode_ids, encode_text
@@ -73,9 +74,8 @@ def test_quality_of_odd_texts(spark, odd_docs):
 def test_bpe_matches_the_tokenizers_library(spark, odd_docs, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     own, library = Tokenizer(path), Library.from_file(path)
-    texts = ["", " a  b   c\n\n d ", "ab" * 3000 + " q", "it's <|endoftext|><|endoftext|> x", "日本語 🎉 é́", "a\n b \nc", "　x\x1c y"]
-    for text, ids in zip(texts, own.encode(texts)):
-        ids = np.frombuffer(ids, np.int32).tolist()
+    texts = ["", " a  b   c\n\n d ", "ab" * 3000 + " q", "it's <|endoftext|><|endoftext|> x", "日本語 🎉 é́", "a\n b \nc", "　x\x1c y", "a <|endoftext|> b  <|endoftext|>\n"]
+    for text, ids in zip(texts, own.encode(pa.array(texts)).to_pylist()):
         assert ids == library.encode(text, add_special_tokens=False).ids
         assert own.decode(ids) == text
     name = share_file(spark, path)

@@ -2,7 +2,7 @@
 
 For each short word a contiguous array holds its parts, another the merge rank of each adjacent
 pair. The smallest rank is found by scanning, its boundary is deleted and the two neighbouring
-ranks are refreshed, for many words at a time. Encoded pieces of text stay in a bounded cache.
+ranks are refreshed, for many words at a time. Encoded words stay in a bounded cache.
 """
 
 from __future__ import annotations
@@ -21,15 +21,12 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.pieces import WORDS, WordCache, encode_texts, text_groups, words_of
 from tidewater.llm.shared import share_file
 from tidewater.tables import read_table
 
-WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Scanning suits short words; above this many bytes a heap finds the next pair.
 SHORT_WORD = 64
-CACHED_PIECES = 1_000_000
-#: Texts are encoded in groups of about so many characters, which bounds what a group holds.
-GROUP_CHARS = 2_000_000
 NEVER = np.iinfo(np.int32).max
 
 
@@ -62,9 +59,7 @@ class Tokenizer:
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int32)
         pairs = np.array([(a << 32 | b, rank) for (a, b), rank in self.ranks.items()], np.int64)
         self.pairs, self.pair_ranks = pairs[np.argsort(pairs[:, 0])].T.copy()
-        #: Ids of pieces between single spaces, as 32-bit integers: a text's first one, and those after a space.
-        self.first: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}
+        self._words = WordCache(self._ids_of)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = left.astype(np.int64) << 32 | right
@@ -138,51 +133,23 @@ class Tokenizer:
                     heapq.heappush(heap, (r, a, parts[a], parts[b]))
         return [p for p in parts if p >= 0]
 
-    def _learn(self, pieces: set[str], lead: str, known: dict[str, bytes]) -> None:
-        """Remember new pieces. Words may cross the borders of those that are or end in white space;
-        they stay unknown."""
-        words = {p: WORDS.findall(lead + p) for p in pieces
-                 if p not in known and not (p[:1].isspace() or p[-1:].isspace() or lead and not p)}
-        new = list({w for ws in words.values() for w in ws})
-        ids = dict(zip(new, self.encode_words([w.encode() for w in new])))
-        known.update((p, b"".join(map(ids.__getitem__, ws))) for p, ws in words.items())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """All ids of each text, as 32-bit integers."""
-        if len(self.first) + len(self.spaced) > CACHED_PIECES:
-            self.first.clear()
-            self.spaced.clear()
-        parts = [self.split_added.split(t) if self.split_added else [t] for t in texts]
-        pieces = {p: p.split(" ") for ps in parts for p in ps if p not in self.added}
-        self._learn({p[0] for p in pieces.values()}, "", self.first)
-        self._learn({w for p in pieces.values() for w in p[1:]}, " ", self.spaced)
-
-        def ids(part: str) -> bytes:
-            if part in self.added:
-                return array("i", [self.added[part]]).tobytes()
-            first, *rest = pieces[part]
-            try:
-                return self.first[first] + b"".join(map(self.spaced.__getitem__, rest))
-            except KeyError:
-                return b"".join(self.encode_words([w.encode() for w in WORDS.findall(part)]))
-
-        return [b"".join(map(ids, ps)) for ps in parts]
+    def _words_of(self, part: str) -> list[str]:
+        """Matches of the split pattern around the strings of added tokens, which stay whole."""
+        if not any(map(part.__contains__, self.added)):
+            return words_of(part)
+        return [w for p in self.split_added.split(part) for w in ([p] if p in self.added else WORDS.findall(p))]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", errors="replace")
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        ids = dict(zip(words, self.encode_words([w.encode() for w in words])))
+        ids.update((w, array("i", [i]).tobytes()) for w, i in self.added.items() if w in ids)
+        return [*map(ids.__getitem__, words)]
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """All ids of each text; NULL is not allowed."""
+        return encode_texts(texts, self._words, self._words_of)
 
-def text_groups(texts: pa.Array, chars: int) -> Iterator[list[str]]:
-    """The texts in order (NULL as empty), in lists that end once they hold ``chars`` characters."""
-    group, held = [], 0
-    for value in texts:
-        group.append(value.as_py() or "")
-        held += len(group[-1])
-        if held >= chars:
-            yield group
-            group, held = [], 0
-    if group:
-        yield group
+    def decode(self, ids: list[int]) -> str:
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", errors="replace")
 
 
 @lru_cache(maxsize=2)
@@ -199,9 +166,7 @@ def encode_text(text: str | Column, vocabulary: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(vocabulary)
         for texts in batches:
-            ids = [i for group in text_groups(texts, GROUP_CHARS) for i in tokenizer.encode(group)]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), dtype=np.int32))
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(tokenizer.encode, text_groups(texts))])
 
     return encode(F.col(text) if isinstance(text, str) else text)
 
@@ -214,7 +179,9 @@ def decode_ids(ids: str | Column, vocabulary: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(vocabulary)
         for arrays in batches:
-            yield pa.array([None if a is None else tokenizer.decode(a) for a in arrays.to_pylist()], pa.string())
+            ids, ends = arrays.values.to_numpy(), arrays.offsets.to_numpy()
+            yield pa.array([tokenizer.decode(ids[a:b].tolist()) if valid else None for a, b, valid in
+                            zip(ends, ends[1:], arrays.is_valid().to_numpy(zero_copy_only=False))], pa.string())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 
