@@ -1,5 +1,6 @@
 """Byte-level BPE over a tree and the alignment of two tokenizers, against their libraries."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
-from tidewater.llm.alignment import Aligner, aligned_groups, common_cuts, group_links, score_links, tokenizer_alignment
+from tidewater.llm.alignment import Aligner, aligned_groups, common_cuts, score_links, summarised, tokenizer_alignment
 from tidewater.llm.pieces import WORDS, text_groups
 from tidewater.llm.shared import share_file
 from tidewater.llm.tree_bpe import TreeTokenizer, decode_ids, encode_text, rank_round_trip
@@ -76,15 +77,19 @@ def test_groups_equal_the_plain_definition(ranked, tokenizer_dir):
 
 def test_links_are_counted_over_all_rows(spark, odd_docs, tokenizer_dir, tmp_path):
     a, b = (share_file(spark, f"{tokenizer_dir}/{n}") for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    links = odd_docs.select("doc_id", group_links(aligned_groups("text", a, b).alias("g")).alias("links"))
-    rows = links.collect()
-    counts = Counter((x["a"], x["b"]) for r in rows for x in r["links"])
+    rows = summarised(odd_docs.withColumn("groups", aligned_groups("text", a, b)), "text", a, b)
+    found = score_links(rows).collect()
+    links = [[(g["a"][-1], g["b"][-1]) for g in r["groups"]] for r in found]
+    counts = Counter(pair for some in links for pair in some)
     most = {}
     for (_, right), n in counts.items():
         most[right] = max(n, most.get(right, 0))
-    for r in score_links(links).collect():
-        pairs = [(x["a"], x["b"]) for x in r["links"]]
-        assert r["count_sum"] == sum(map(counts.get, pairs))
-        assert r["n_best"] == sum(counts[p] == most[p[1]] for p in pairs)
+    for r, pairs in zip(found, links):
+        assert r["score"]["count_sum"] == sum(map(counts.get, pairs))
+        assert r["score"]["n_best"] == sum(counts[p] == most[p[1]] for p in pairs)
+        assert (r["n_a"], r["n_b"], r["n_groups"]) == (
+            sum(len(g["a"]) for g in r["groups"]), sum(len(g["b"]) for g in r["groups"]), len(pairs))
+        spelled = ";".join("|".join(",".join(map(str, g[side])) for side in "ab") for g in r["groups"])
+        assert r["groups_sha256"] == (hashlib.sha256(spelled.encode()).hexdigest() if spelled else "")
     odd_docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert tokenizer_alignment(spark, str(tmp_path)).isEmpty()

@@ -6,6 +6,7 @@ that end at such a cut are linked, and links are counted over the whole table.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from array import array
@@ -22,23 +23,20 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
+from tidewater.llm.bpe import byte_characters
 from tidewater.llm.pieces import WORDS, WordCache, lay_out, split_parts, text_groups
 from tidewater.llm.shared import share_file, staged
 from tidewater.tables import read_table
 
 #: Parts of texts whose alignment is kept: two short arrays and the part, some 300 bytes.
-KEPT_PARTS = 250_000
+KEPT_PARTS = 150_000
+#: Texts are aligned in groups of about so many bytes.
+GROUP_BYTES = 3_000_000
+#: Links of so many texts are counted or scored together.
+ROWS_AT_ONCE = 1000
 GROUPS = "array<struct<a:array<int>,b:array<int>>>"
 
 
-def byte_characters() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary: printable Latin-1
-    characters stand for themselves, the others for the characters from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-
-
 def common_cuts(a: list[int], b: list[int], a_length: list[int], b_length: list[int]) -> list[tuple[int, int]]:
     """After which of their tokens both lists end at the same byte, as pairs of indices.
 
@@ -138,44 +136,93 @@ def aligned_groups(text: str | Column, a: str, b: str) -> Column:
     return align(F.col(text) if isinstance(text, str) else text)
 
 
-def group_links(groups: str) -> Column:
-    """The linked tokens of each text: the last ones of every group."""
-    return F.transform(groups, lambda g: F.struct(F.element_at(g["a"], -1).alias("a"), F.element_at(g["b"], -1).alias("b")))
+def summarise(groups: pa.ListArray) -> pa.StructArray:
+    """For each text's groups: its tokens of both kinds, its groups, a digest of them, and its links, which
+    join the last tokens of each group.
+
+    The digest is that of ``a1,a2|b1;a3|b2,b3``: ids in order, groups separated by semicolons.
+    """
+    ends, inner = groups.offsets.to_numpy(), groups.values
+    counts, texts, links = [], [], []
+    for side in ("a", "b"):
+        ids, cuts = inner.field(side).values, inner.field(side).offsets.to_numpy()
+        counts.append(pa.array(np.diff(cuts[ends]), pa.int64()))
+        texts.append(pc.binary_join(pa.ListArray.from_arrays(cuts, ids.cast(pa.string())), ","))
+        links.append(pa.ListArray.from_arrays(ends, ids.take(pa.array(cuts[1:] - 1))))
+    joined = pc.binary_join(pa.ListArray.from_arrays(ends, pc.binary_join_element_wise(*texts, "|")), ";")
+    digests = [hashlib.sha256(t.as_buffer()).hexdigest() if t.as_buffer() else "" for t in joined.cast(pa.binary())]
+    return pa.StructArray.from_arrays([*counts, pa.array(np.diff(ends), pa.int64()), pa.array(digests, pa.string()), *links],
+                                      ["n_a", "n_b", "n_groups", "groups_sha256", "link_a", "link_b"])
+
+
+SUMMARY = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, link_a array<int>, link_b array<int>"
+
+
+def summarised(rows: DataFrame, text: str, a: str, b: str) -> DataFrame:
+    """Replace the column ``text`` by what :func:`summarise` tells of its groups, which never leave the
+    worker. Other columns stay; none may be called like those of the summary."""
+    others = [f for f in rows.schema if f.name != text]
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = load_aligner(a, b)
+        for batch in batches:
+            start = 0
+            for group in text_groups(batch.column(text), GROUP_BYTES):
+                found, kept = summarise(aligner.align(group)), batch.slice(start, len(group))
+                start += len(group)
+                yield pa.RecordBatch.from_arrays([*(kept.column(f.name) for f in others), *found.flatten()],
+                                                 [*(f.name for f in others), *(f.name for f in found.type)])
+            pa.default_memory_pool().release_unused()  # a worker waits for its next task with what it holds
+
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others)
+    return rows.mapInArrow(describe, kept + SUMMARY)
+
+
+def link_keys(left: pa.Array, right: pa.Array) -> np.ndarray:
+    return (left.flatten().to_numpy().astype(np.int64) << 32) | right.flatten().to_numpy()
 
 
 def link_counts(links: DataFrame) -> DataFrame:
-    """How often each pair of ids is linked in column ``links`` of the whole table, and whether no
-    other ``a`` is linked with its ``b`` more often: a, b, count, best.
+    """How often each pair of ids is linked in the arrays ``link_a`` and ``link_b`` of the whole table, and
+    whether no other ``a`` is linked with its ``b`` more often: key (a * 2^32 + b), count, best.
 
     Tokens that end together are suffixes of one another. So there are never more pairs than the
     tokens of both vocabularies have bytes, however large the table is.
     """
-    counts = staged(links.select(F.explode("links").alias("l")).groupBy("l.a", "l.b").agg(
-        F.count(F.lit(1)).alias("count")), "link-counts")
-    most = counts.groupBy("b").agg(F.max("count").alias("most"))
-    return counts.join(most, "b").select("a", "b", "count", (F.col("count") == F.col("most")).alias("best"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
+            keys, counts = np.unique(link_keys(some.column("link_a"), some.column("link_b")), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "count"])
+        pa.default_memory_pool().release_unused()
+
+    counts = staged(links.select("link_a", "link_b").mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(
+        F.sum("count").alias("count")), "link-counts")
+    b = F.col("key").bitwiseAND(0xFFFFFFFF)
+    most = counts.groupBy(b.alias("b")).agg(F.max("count").alias("most"))
+    return counts.withColumn("b", b).join(most, "b").select("key", "count", (F.col("count") == F.col("most")).alias("best"))
 
 
 def score_links(links: DataFrame) -> DataFrame:
-    """Add ``n_best`` and ``count_sum`` to rows with a column ``links``: how many of a row's links are the
-    most frequent ones of their ``b``, and the counts of its links added up."""
-    table = link_counts(links).toPandas().sort_values(["a", "b"])
-    spark = links.sparkSession
-    shared = spark.sparkContext.broadcast((
-        (table["a"].to_numpy(np.int64) << 32) | table["b"].to_numpy(np.int64),
-        table["count"].to_numpy(np.int64), table["best"].to_numpy(np.int64)))
+    """Add ``score`` to rows with arrays ``link_a`` and ``link_b``: ``n_best``, how many of a row's links are
+    the most frequent ones of their ``b``, and ``count_sum``, the counts of its links added up."""
+    table = link_counts(links).toPandas().sort_values("key")
+    shared = links.sparkSession.sparkContext.broadcast(
+        (table["key"].to_numpy(np.int64), table["best"].to_numpy(np.int64), table["count"].to_numpy(np.int64)))
 
     @F.arrow_udf("struct<n_best:bigint,count_sum:bigint>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        keys, counts, best = shared.value
-        for rows in batches:
-            pairs, ends = rows.values, rows.offsets.to_numpy()
-            key = (pairs.field("a").to_numpy().astype(np.int64) << 32) | pairs.field("b").to_numpy()
-            at = np.searchsorted(keys, key)
-            yield pa.StructArray.from_arrays(
-                [pa.array(np.diff(np.append(0, of[at].cumsum())[ends])) for of in (best, counts)], ["n_best", "count_sum"])
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        keys, *values = shared.value
+
+        def scores(left: pa.Array, right: pa.Array) -> pa.Array:
+            at, ends = np.searchsorted(keys, link_keys(left, right)), np.append(0, pc.list_value_length(left).to_numpy().cumsum())
+            return pa.StructArray.from_arrays([pa.array(np.diff(np.append(0, of[at].cumsum())[ends])) for of in values],
+                                              ["n_best", "count_sum"])
+
+        for left, right in batches:
+            yield pa.concat_arrays([scores(left.slice(i, ROWS_AT_ONCE), right.slice(i, ROWS_AT_ONCE))
+                                    for i in range(0, max(1, len(left)), ROWS_AT_ONCE)])
 
-    return links.withColumn("__score", score("links")).select("*", "__score.*").drop("__score")
+    return links.withColumn("score", score("link_a", "link_b"))
 
 
 def tokenizer_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -186,16 +233,7 @@ def tokenizer_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     a, b = (share_file(spark, f"{folder}/{name}") for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", aligned_groups("text", a, b).alias("groups"))
-    as_text = F.transform(F.col("groups").cast("array<struct<a:array<string>,b:array<string>>>"),
-                          lambda g: F.concat(F.array_join(g["a"], ","), F.lit("|"), F.array_join(g["b"], ",")))
-
-    def tokens(side: str) -> Column:
-        return F.aggregate("groups", F.lit(0).cast("bigint"), lambda n, g: n + F.size(g[side]))
-
-    aligned = staged(docs.select(
-        "doc_id", tokens("a").alias("n_a"), tokens("b").alias("n_b"), F.size("groups").cast("bigint").alias("n_groups"),
-        F.when(F.size("groups") > 0, F.sha2(F.array_join(as_text, ";"), 256)).otherwise("").alias("groups_sha256"),
-        group_links("groups").alias("links")), "alignment")
-    return score_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
-                                       "n_best", "count_sum", "groups_sha256")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = score_links(staged(summarised(docs, "text", a, b), "alignment"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "score.n_best",
+                         "score.count_sum", "groups_sha256")
