@@ -160,6 +160,32 @@ def export_outcomes(status: DataFrame) -> DataFrame:
     return agg.select("task_id", "group_name", "from_ms", terminal.alias("terminal_status"), outcome.alias("outcome"))
 
 
+def exported_days(status: DataFrame) -> DataFrame:
+    """(group_name, from_ms, exported_at): each group's UTC days that an export task completed, and when the
+    first such task was first seen complete. Tasks that don't start with a day are passed over."""
+    seen = status.where(F.col("status") == "COMPLETED").groupBy("task_id").agg(F.min("observed_at").alias("at"))
+    done = export_outcomes(status).where((F.col("outcome") == "succeeded") & (F.pmod(F.col("from_ms"), F.lit(DAY_MS)) == 0))
+    return done.join(seen, "task_id").groupBy("group_name", "from_ms").agg(F.min("at").alias("exported_at"))
+
+
+def lacking_copies(events: DataFrame, archive: DataFrame) -> DataFrame:
+    """The rows of ``events`` that ``archive`` lacks, as often as it lacks them; both in the archive's layout.
+
+    Copies are counted by a digest of the message, so texts travel only for the rows that are lacking.
+    """
+    key = ["day", "group_name", "stream_name", "event_ms", "__digest"]
+
+    def digested(df: DataFrame) -> DataFrame:
+        return df.withColumn("__digest", F.unhex(F.sha2("message", 256)))
+
+    counted = digested(events).select(*key, F.lit(1).alias("n")).union(digested(archive).select(*key, F.lit(-1).alias("n")))
+    lacking = counted.groupBy(*key).agg(F.sum("n").alias("__lacking")).where("__lacking > 0").alias("l")
+    e = digested(events).alias("e")
+    same = [F.col(f"e.{c}").eqNullSafe(F.col(f"l.{c}")) for c in key]
+    one_each = e.join(lacking, same).select("e.*", "__lacking").dropDuplicates(key)
+    return one_each.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__lacking"))).select(*events.columns)
+
+
 def groups_to_reexport(outcomes: DataFrame) -> DataFrame:
     """(group, from_ms) pairs with a failed task and no succeeded one, with their task count."""
     agg = outcomes.groupBy("group_name", "from_ms").agg(

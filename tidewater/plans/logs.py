@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.json import fan_out
-from tidewater.functions.time import day_bounds_ms, epoch_ms_of, previous_day, unpadded_day
+from tidewater.functions.time import DAY_MS, day_bounds_ms, day_key_of_ms, epoch_ms_of, previous_day, unpadded_day
 from tidewater.operators import logs as ops
 from tidewater.operators.transforms import pack_manifest, route_rows
 from tidewater.session import list_names, use_utc, work_dir
 from tidewater.sources.sinks import write_partitioned
+from tidewater.streaming.exports import EXPORT_STATUS_SCHEMA, ExportWatch
+from tidewater.streaming.files import run_batches
 from tidewater.tables import read_table, stream_table
 
 AS_OF = "2026-03-20T06:00:00Z"
@@ -204,6 +206,51 @@ def backfill_log_archive(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, r
         F.count(F.lit(1)).alias("events"), F.coalesce(F.sum(F.octet_length("message")), F.lit(0)).alias("message_bytes"))
 
 
+def repair_log_archive(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Add the events that reached the log after their day was exported to the archive at ``root``.
+
+    Returns for each exported group and day with events how many rows the archive held and how many were
+    added. Repeated events count as often as they are stored. Files are only ever added, and what to add
+    follows from what the archive holds, so a run that stopped half-way can simply be repeated. Without
+    ``root``, the archive is first written as the exports left it.
+    """
+    use_utc(spark)
+    days = ops.exported_days(read_table(spark, sf_dir, "export_status"))
+    start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(DAY_MS))
+    events = read_table(spark, sf_dir, "log_events").withColumn("from_ms", start).join(days, ["group_name", "from_ms"])
+    if root is None:
+        root = work_dir(spark, "log-archive")
+        in_time = F.col("ingest_ms") * 1000 <= F.unix_micros("exported_at")
+        write_partitioned(ops.archive_layout(events.where(in_time)), root, ["day", "group_key"])
+    pairs = days.select(day_key_of_ms(F.col("from_ms")).alias("day"), "group_name")
+    held = read_archive(spark, root).join(pairs, ["day", "group_name"], "left_semi").select(*ARCHIVE_COLUMNS)
+    stored = ops.archive_layout(events)
+    found, report = work_dir(spark, "late-events"), work_dir(spark, "archive-repair")
+    ops.lacking_copies(stored, held).write.parquet(found)
+    late = spark.read.schema(stored.schema).parquet(found)
+    parts = [df.select("group_name", "day", *[F.lit(int(i == j)).alias(c) for j, c in enumerate(("stored", "held", "added"))])
+             for i, df in enumerate((stored, held, late))]
+    parts[0].union(parts[1]).union(parts[2]).groupBy("group_name", "day").agg(
+        *[F.sum(c).alias(c) for c in ("stored", "held", "added")]).where("stored > 0").drop("stored").write.parquet(report)
+    write_partitioned(late, root, ["day", "group_key"], dynamic=False)
+    return spark.read.parquet(report)
+
+
+def export_task_alerts(spark: SparkSession, sf_dir: str, root: str | None = None, until: str | None = None) -> DataFrame:
+    """Follow the polls of export tasks as a stream and report each task once, when its time limit has passed.
+
+    ``until`` is the present; without it all limits count as passed. Pass a stable ``root`` so that later
+    runs go on with the polls that are new and report only tasks that were not reported before.
+    """
+    use_utc(spark)
+    root = root or work_dir(spark, "export-watch")
+    watch = ExportWatch(spark, root)
+    polls = stream_table(spark, sf_dir, "export_status", EXPORT_STATUS_SCHEMA, maxFilesPerTrigger=100)
+    run_batches(polls, watch.write_batch, f"{root}/_checkpoint", every=None).awaitTermination()
+    watch.report(until)
+    return watch.reports.read()
+
+
 def fan_out_work_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One work row per element of each run's ``logGroups`` list, position kept."""
     runs = read_table(spark, sf_dir, "step_runs")
@@ -340,6 +387,37 @@ SELECT t.task_id, t.group_name, t.from_ms, e.status AS terminal_status,
             ELSE 'pending' END AS outcome
 FROM tasks t LEFT JOIN ends e ON e.task_id = t.task_id AND e.rn = 1"""
 
+EXPORT_TASK_ALERTS_SQL = """
+WITH polls AS (
+  SELECT *, min(observed_at) OVER (PARTITION BY task_id) + INTERVAL 1 HOUR AS time_limit FROM export_status
+), p AS (SELECT * FROM polls WHERE observed_at <= time_limit),
+ends AS (
+  SELECT task_id, status, observed_at,
+         row_number() OVER (PARTITION BY task_id ORDER BY observed_at, (status = 'COMPLETED'), status) AS rn
+  FROM p WHERE status IN ('COMPLETED', 'FAILED', 'CANCELLED', 'PENDING_CANCEL')
+), tasks AS (
+  SELECT task_id, min(group_name) AS group_name, min(from_ms) AS from_ms, count(status) AS seen, min(time_limit) AS time_limit
+  FROM p GROUP BY task_id
+)
+SELECT t.task_id, t.group_name, t.from_ms, e.status AS terminal_status,
+       CASE WHEN e.status = 'COMPLETED' THEN 'succeeded' WHEN e.status IS NOT NULL OR t.seen = 0 THEN 'failed'
+            ELSE 'timed_out' END AS outcome,
+       coalesce(e.observed_at, t.time_limit) AS reported_at
+FROM tasks t LEFT JOIN ends e ON e.task_id = t.task_id AND e.rn = 1"""
+
+REPAIR_LOG_ARCHIVE_SQL = "WITH outcomes AS (" + EXPORT_TASK_OUTCOMES_SQL + """
+), days AS (
+  SELECT o.group_name, o.from_ms, min(s.observed_at) AS exported_at
+  FROM outcomes o JOIN export_status s ON s.task_id = o.task_id AND s.status = 'COMPLETED'
+  WHERE o.outcome = 'succeeded' AND o.from_ms % 86400000 = 0
+  GROUP BY ALL
+)
+SELECT e.group_name, strftime(make_timestamp(e.event_ms * 1000), '%Y-%-m-%-d') AS day,
+       count(*) FILTER (WHERE e.ingest_ms * 1000 <= epoch_us(d.exported_at))::BIGINT AS held,
+       count(*) FILTER (WHERE e.ingest_ms * 1000 > epoch_us(d.exported_at))::BIGINT AS added
+FROM log_events e JOIN days d ON d.group_name = e.group_name AND d.from_ms = e.event_ms - e.event_ms % 86400000
+GROUP BY ALL"""
+
 GROUPS_NEEDING_REEXPORT_SQL = "WITH outcomes AS (" + EXPORT_TASK_OUTCOMES_SQL + """
 )
 SELECT group_name, from_ms, CAST(make_timestamp(from_ms * 1000) AS DATE) AS day, count(*)::BIGINT AS tasks
