@@ -17,11 +17,15 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidewater.llm.near import text_blocks
+from tidewater.llm.pieces import WordCache, lay_out
 from tidewater.llm.shared import share_file, staged
 from tidewater.tables import read_table
 
@@ -31,30 +35,38 @@ SHARD_TOKENS = 4_000_000
 #: So many of a document's strongest terms decide where it is sorted in.
 ROUTE_TERMS = 4
 K1, B = 1.2, 0.75
-CACHED_PIECES = 500_000
+#: Texts are encoded in groups of about so many characters, which bounds what a task holds.
+GROUP_CHARS = 8_000_000
+CACHED_WORDS = 300_000
+#: ASCII marks between a letter and the next space.
+MARKS_BEHIND = r"([a-z])([!-/:-@\[-`{-~]+)( |$)"
 
 
 class PieceTokenizer:
-    """The ``tokenizers`` library behind a bounded cache of pieces between spaces and line ends.
-
-    It suits vocabularies that drop white space and whose tokens never cross it.
-    """
+    """The ``tokenizers`` library for vocabularies that fold case, drop white space and never join letters
+    to other marks. Distinct words are encoded once and remembered within a bound."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.known = WordCache(self.encode_words, CACHED_WORDS)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        return [array("I", w.ids).tobytes() for w in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        pieces = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({p for ps in pieces for p in ps if p not in self.known})
-        for p, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[p] = array("I", found.ids).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, ps)), np.uint32) for ps in pieces]
+        if not texts:
+            return []
+        plain = pc.replace_substring_regex(pa.array(texts, pa.large_string()), r"\s+", " ")
+        folded = pc.replace_substring_regex(pc.ascii_lower(plain), MARKS_BEHIND, r"\1 \2\3")
+        # Names of special tokens must stay as they are.
+        words = pc.split_pattern(pc.if_else(pc.match_substring(plain, "<|"), plain, folded), " ")
+        coded = words.flatten().dictionary_encode()
+        edges = words.offsets.to_numpy().astype(np.int64)
+        ids = lay_out(self.known(coded.dictionary.to_pylist()), coded.indices.to_numpy(), edges - edges[0])
+        return np.split(ids.values.to_numpy().view(np.uint32), ids.offsets.to_numpy()[1:-1])
 
 
 @lru_cache(maxsize=2)
@@ -183,10 +195,10 @@ def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(vocabulary)
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.iloc[i:i + 256]
-                ids = [np.append(d, np.uint32(END_OF_DOCUMENT)).tobytes() for d in tokenizer.encode([t or "" for t in part["text"]])]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids})
+            texts = [t or "" for t in batch["text"]]
+            for a, b in text_blocks(texts, GROUP_CHARS):
+                ids = [np.append(d, np.uint32(END_OF_DOCUMENT)).tobytes() for d in tokenizer.encode(texts[a:b])]
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "ids": ids})
 
     tokens = staged(docs.select("doc_id", "text").mapInPandas(encode, "doc_id bigint, ids binary").withColumn(
         "row", F.monotonically_increasing_id()), "tokens")
