@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidewater.llm.bpe import byte_characters
 from tidewater.llm.near import text_blocks
 from tidewater.llm.pieces import WordCache, lay_out
 from tidewater.llm.shared import share_file, staged
@@ -36,10 +38,13 @@ SHARD_TOKENS = 4_000_000
 ROUTE_TERMS = 4
 K1, B = 1.2, 0.75
 #: Texts are encoded in groups of about so many characters, which bounds what a task holds.
-GROUP_CHARS = 8_000_000
-CACHED_WORDS = 300_000
-#: ASCII marks between a letter and the next space.
-MARKS_BEHIND = r"([a-z])([!-/:-@\[-`{-~]+)( |$)"
+GROUP_CHARS = 4_000_000
+CACHED_WORDS = 200_000
+#: Lower-case letters that no normalisation changes.
+LETTERS = "a-zß-öø-ÿ"
+PLAIN_WORD = re.compile(f"[{LETTERS}]+")
+#: ASCII marks between a letter and the next white space.
+MARKS_BEHIND = rf"([{LETTERS}])([!-/:-@\[-`{{-~]+)(\s|$)"
 
 
 class PieceTokenizer:
@@ -52,17 +57,30 @@ class PieceTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known = WordCache(self.encode_words, CACHED_WORDS)
+        # How the vocabulary spells the bytes of letters beyond ASCII.
+        self.merge = self.tokenizer.model.tokenize
+        self.spelling = {b: c for c, b in byte_characters().items()}
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        return [array("I", w.ids).tobytes() for w in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Ids of each word. Plain words go straight to the merges, which takes a third of the time."""
+        found, others = {}, []
+        for w in words:
+            if PLAIN_WORD.fullmatch(w):
+                spelt = w if w.isascii() else w.encode().decode("latin-1").translate(self.spelling)
+                found[w] = array("I", [t.id for t in self.merge(spelt)]).tobytes()
+            else:
+                others.append(w)
+        for w, ids in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            found[w] = array("I", ids.ids).tobytes()
+        return [*map(found.__getitem__, words)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not texts:
             return []
-        plain = pc.replace_substring_regex(pa.array(texts, pa.large_string()), r"\s+", " ")
+        plain = pa.array(texts, pa.large_string())
         folded = pc.replace_substring_regex(pc.ascii_lower(plain), MARKS_BEHIND, r"\1 \2\3")
         # Names of special tokens must stay as they are.
-        words = pc.split_pattern(pc.if_else(pc.match_substring(plain, "<|"), plain, folded), " ")
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(plain, "<|"), plain, folded))
         coded = words.flatten().dictionary_encode()
         edges = words.offsets.to_numpy().astype(np.int64)
         ids = lay_out(self.known(coded.dictionary.to_pylist()), coded.indices.to_numpy(), edges - edges[0])
