@@ -100,48 +100,55 @@ def subset_hashes(code: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray
     return out
 
 
-def fingerprint_of(text: str | Column, lexicon: Lexicon, docs: DataFrame) -> Column:
-    """A text's fingerprint: its subsets' hashes in hexadecimal, 4 digits each.
+def fingerprints(texts: list[str | None], lexicon: Lexicon, words: WordHashes) -> list[str]:
+    """Each text's fingerprint: its subsets' hashes in hexadecimal, 4 digits each.
 
     A text without any term in the band is fingerprinted by all its terms; a text without terms (NULL,
     empty, white space) gives zeros. The order and number of a text's words don't matter.
     """
+    out: list[str] = []
+    for a, b in text_blocks(texts):
+        code, owner = term_sets(texts[a:b], words, lexicon.buckets)
+        inside = np.isin(code, lexicon.codes)
+        inside |= (np.bincount(owner[inside], minlength=b - a) == 0)[owner]
+        out.extend(row.astype(">u2").tobytes().hex() for row in subset_hashes(code[inside], owner[inside], b - a))
+    return out
+
+
+def fingerprint_of(text: str | Column, lexicon: Lexicon, docs: DataFrame) -> Column:
+    """The column of ``fingerprints`` of a text column."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.pandas_udf("string")
     def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words, known = WordHashes(), shared.value
+        words = WordHashes()
         for series in batches:
-            texts, out = list(series), []
-            for a, b in text_blocks(texts):
-                code, owner = term_sets(texts[a:b], words, known.buckets)
-                inside = np.isin(code, known.codes)
-                inside |= (np.bincount(owner[inside], minlength=b - a) == 0)[owner]
-                out.extend(row.astype(">u2").tobytes().hex() for row in subset_hashes(code[inside], owner[inside], b - a))
-            yield pd.Series(out, dtype=object)
+            yield pd.Series(fingerprints(list(series), shared.value, words), dtype=object)
 
     return fingerprint(F.col(text) if isinstance(text, str) else text)
 
 
-def likeness(left: str, right: str) -> Column:
-    """How much two fingerprint columns agree (0 to 1).
+def agreement(a: str | None, b: str | None) -> float | None:
+    """How much two fingerprints agree (0 to 1).
 
     In each random order the smallest subset that takes a term of either text is compared; the share
     of equal ones estimates the share of terms that the texts have in common. Two texts without terms
     are alike (1); a NULL fingerprint gives NULL.
     """
-    def share(a: str | None, b: str | None) -> float | None:
-        if a is None or b is None:
-            return None
-        x, y = (np.frombuffer(bytes.fromhex(f), ">u2").reshape(ORDERS, HALVINGS)[:, ::-1] for f in (a, b))
-        taken = (x | y) > 0
-        if not taken.any():
-            return 1.0
-        smallest = taken.argmax(axis=1)[:, None]
-        return float((np.take_along_axis(x, smallest, 1) == np.take_along_axis(y, smallest, 1)).mean())
+    if a is None or b is None:
+        return None
+    x, y = (np.frombuffer(bytes.fromhex(f), ">u2").reshape(ORDERS, HALVINGS)[:, ::-1] for f in (a, b))
+    taken = (x | y) > 0
+    if not taken.any():
+        return 1.0
+    smallest = taken.argmax(axis=1)[:, None]
+    return float((np.take_along_axis(x, smallest, 1) == np.take_along_axis(y, smallest, 1)).mean())
 
+
+def likeness(left: str, right: str) -> Column:
+    """The ``agreement`` of two fingerprint columns."""
     @F.pandas_udf("double")
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([share(x, y) for x, y in zip(a, b)], dtype="float64")
+        return pd.Series([agreement(x, y) for x, y in zip(a, b)], dtype="float64")
 
     return compare(left, right)
