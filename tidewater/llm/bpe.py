@@ -148,9 +148,19 @@ class Tokenizer:
         """All ids of each text; NULL is not allowed."""
         return encode_texts(texts, self._words, self._words_of)
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """As ``encode``, group by group; NULL counts as empty."""
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(self.encode, text_groups(texts))])
+
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", errors="replace")
 
+    def decode_all(self, arrays: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids; NULL gives NULL."""
+        ids, ends = arrays.values.to_numpy(), arrays.offsets.to_numpy()
+        return pa.array([self.decode(ids[a:b].tolist()) if valid else None for a, b, valid in
+                         zip(ends, ends[1:], arrays.is_valid().to_numpy(zero_copy_only=False))], pa.string())
+
 
 @lru_cache(maxsize=2)
 def load_tokenizer(name: str) -> Tokenizer:
@@ -166,7 +176,7 @@ def encode_text(text: str | Column, vocabulary: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(vocabulary)
         for texts in batches:
-            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(tokenizer.encode, text_groups(texts))])
+            yield tokenizer.encode_all(texts)
 
     return encode(F.col(text) if isinstance(text, str) else text)
 
@@ -179,21 +189,33 @@ def decode_ids(ids: str | Column, vocabulary: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(vocabulary)
         for arrays in batches:
-            ids, ends = arrays.values.to_numpy(), arrays.offsets.to_numpy()
-            yield pa.array([tokenizer.decode(ids[a:b].tolist()) if valid else None for a, b, valid in
-                            zip(ends, ends[1:], arrays.is_valid().to_numpy(zero_copy_only=False))], pa.string())
+            yield tokenizer.decode_all(arrays)
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 
 
+def encode_and_decode(text: str | Column, vocabulary: str) -> Column:
+    """Struct of a text's ids and the text they decode to. One worker does both, which takes half the
+    memory of two columns."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = load_tokenizer(vocabulary)
+        for texts in batches:
+            ids = tokenizer.encode_all(texts)
+            yield pa.StructArray.from_arrays([ids, tokenizer.decode_all(ids)], ["ids", "decoded"])
+
+    return both(F.col(text) if isinstance(text, str) else text)
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and sum up both as digests.
 
     ``tokenizer_dir`` holds ``byte_bpe_50k.json``; it defaults to the TOKENIZER_DIR variable.
     """
     name = share_file(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", encode_text("text", name).alias("ids"))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", encode_and_decode("text", name).alias("tokens"))
     return docs.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", name), 256).alias("decoded_sha256"))
+        "doc_id", F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
