@@ -7,7 +7,7 @@ from tidewater.operators.logs import archive_layout
 from tidewater.operators.ranking import with_sequence
 from tidewater.operators.transforms import sample_rows
 from tidewater.plans import changes, inventory, logs
-from tidewater.session import work_dir
+from tidewater.session import list_names, work_dir
 from tidewater.sources.sinks import parquet_to_csv, read_csv_back, write_partitioned
 from tidewater.streaming.changelog import ChangeLog
 from tidewater.streaming.changes import TableDef
@@ -30,6 +30,13 @@ def test_change_stream_keeps_every_record_of_a_topic_stored_by_partition(spark,
     assert found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
 
 
+def test_change_stream_reads_small_files_together(spark, data_dir):
+    folder, _ = split_table(spark, data_dir, "change_events", "offset_id")
+    root = work_dir(spark, "few-batches")
+    changes.change_stream_to_table(spark, folder, root=root, table="t" + root[-12:])
+    assert [n for n in list_names(spark, f"{root}/_checkpoint/commits") if not n.startswith(".")] == ["0"]
+
+
 def test_archive_stream_reads_a_folder_of_part_files(spark, data_dir):
     folder, df = split_table(spark, data_dir, "log_events", "event_ms")
     assert logs.stream_log_events_to_archive(spark, folder).count() == df.count()
