@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.changes import CHANGE_EVENTS_SCHEMA, schema_change_events
 from tidewater.plans.logs import ARCHIVE_COLUMNS, read_archive, repair_log_archive
+from tidewater.sources.sinks import write_partitioned
 from tidewater.streaming.changelog import ChangeLog
 from tidewater.streaming.exports import EXPORT_STATUS_SCHEMA, ExportWatch
 
@@ -157,3 +158,27 @@ def test_repair_adds_only_the_copies_that_an_archive_lacks(spark, tmp_path):
     archived = read_archive(spark, root).groupBy("group_name", "message").agg(F.count(F.lit(1)))
     assert rows(archived) == [("/a-b", "x", 1), ("/a/b", "x", 3), ("/a/b", "y", 1), ("/a/b", None, 1)]
     assert {r.added for r in repair_log_archive(spark, str(tmp_path), root).collect()} == {0}
+
+
+def many_small_folders(spark):
+    return spark.range(240).selectExpr("concat('2026-3-', 1 + id % 3) AS day", "concat('g', id div 3) AS group_key",
+                                       "concat('g', id div 3) AS group_name", "'s' AS stream_name", "id AS event_ms", "'x' AS message")
+
+
+def test_small_archive_folders_are_shared_among_tasks(spark, tmp_path):
+    write_partitioned(many_small_folders(spark), f"{tmp_path}/archive", ["day", "group_key"])
+    files = list((tmp_path / "archive").rglob("part-*.parquet"))
+    assert len(files) == 240 and len({f.name[:10] for f in files}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_one_job_lists_all_days_of_an_archive(spark, tmp_path):
+    root, sc = f"{tmp_path}/archive", spark.sparkContext
+    many_small_folders(spark).coalesce(1).write.partitionBy("day", "group_key").parquet(root)
+    sc.setJobGroup("listing", "")
+    try:
+        found, one_day = read_archive(spark, root), read_archive(spark, root, "2026-3-2")
+        assert len(sc.statusTracker().getJobIdsForGroup("listing")) == 2
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert rows(found) == rows(many_small_folders(spark)) and one_day.count() == 80
+    assert read_archive(spark, root, "2026-3-9").isEmpty()
