@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.language import keep_known_language, learn_languages
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.paragraphs import without_repeats
-from tidewater.llm.quality import GOOD_SCORE, learn_quality, quality_of
+from tidewater.llm.quality import GOOD_SCORE, learn_quality, learnable_labels, quality_of
 from tidewater.llm.shared import held_out, share_file, staged
 from tidewater.llm.shingles import similar_documents
 from tidewater.tables import read_table
@@ -23,8 +23,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that resemble those labelled as good ones."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality").where(~held_out("doc_id"))
-    model = learn_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_quality(docs, labels=learnable_labels(spark, sf_dir))
     return docs.where(quality_of("text", model, spark) >= GOOD_SCORE)
 
 

@@ -11,6 +11,7 @@ from tidewater.llm.language import keep_known_language, language_of, learn_langu
 from tidewater.llm.packing import WINDOW, Bm25Index, PieceTokenizer, TermStatistics, pack_documents
 from tidewater.llm.quality import learn_quality, quality_of
 from tidewater.llm.shared import held_out, share_file
+from tidewater.session import settings
 
 
 def test_languages_learned_from_held_in_documents_are_told_apart(spark, data_dir):
@@ -56,6 +57,22 @@ def test_copies_of_one_text_leave_quality_its_sample(spark):
     assert abs(len(plain.labels) - len(crowded.labels)) <= 2
 
 
+def test_labels_of_their_own_table_teach_the_same_without_moving_all_texts(spark, monkeypatch):
+    texts = spark.range(2000).selectExpr("id % 1900 as doc_id", "concat('text ', sha2(string(id), 512)) as text")
+    labels = spark.range(5, 1950).selectExpr("id as doc_id", "int(id % 9 > 0) as quality")
+    plans, collect = [], type(texts).collect
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        beside = learn_quality(texts.join(labels, "doc_id"), sample_docs=500)
+        monkeypatch.setattr(type(texts), "collect", lambda df: plans.append(
+            df._jdf.queryExecution().optimizedPlan().toString()) or collect(df))
+        apart = learn_quality(texts, labels=labels, sample_docs=500)
+    assert 450 < len(beside.labels) < 1000
+    assert (beside.labels == apart.labels).all() and np.array_equal(beside.vectors, apart.vectors)
+    # Text is joined only with the few chosen hashes, which are sent to every task.
+    joins = [line for plan in plans for line in plan.splitlines() if "Join Inner" in line]
+    assert len(joins) == 3 and sum("strategy=broadcast" in line for line in joins) == 1
+
+
 def test_quality_tells_held_out_documents_apart(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").join(
         spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id")

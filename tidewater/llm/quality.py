@@ -96,15 +96,22 @@ class QualityModel:
         return good / (good + bad)
 
 
-def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality", sample_docs: int = 4000,
-                  axes: int = 64, least_docs: int = 400) -> QualityModel | None:
+def learn_quality(texts: DataFrame, text: str = "text", label: str = "quality", sample_docs: int = 4000,
+                  axes: int = 64, least_docs: int = 400, labels: DataFrame | None = None,
+                  key: str = "doc_id") -> QualityModel | None:
     """Fit on about ``sample_docs`` distinct labelled texts, chosen by their hashes (so the choice
     repeats on any cluster), with about ``least_docs`` of each label if there are so many. How often a
-    text is repeated does not change its chance or that of the others. Rows with a NULL text or label teach nothing; None if there are none."""
-    rows = labelled.select(F.col(text).alias("t"), F.col(label).cast("double").alias("y")).where(
-        "t is not null and y is not null")
-    distinct = {r["y"]: r["n"] for r in rows.select("y", F.xxhash64("t").alias("h")).distinct().groupBy("y").agg(
-        F.count("h").alias("n")).collect()}
+    text is repeated does not change its chance or that of the others. Rows with a NULL text or label
+    teach nothing; None if there are none.
+
+    The labels stand beside the texts, or in a table of their own (``labels``: key, label). That one is
+    joined with the texts' hashes, so of the texts only the chosen ones travel."""
+    texts = texts.where(F.col(text).isNotNull())
+    h, y = F.xxhash64(text).alias("h"), F.col(label).cast("double").alias("y")
+    labelled = texts.select(h, y) if labels is None else texts.select(F.col(key).alias("key"), h).join(
+        labels.select(F.col(key).alias("key"), y), "key")
+    pairs = labelled.select("h", "y").where("y is not null").distinct()
+    distinct = {r["y"]: r["n"] for r in pairs.groupBy("y").agg(F.count("h").alias("n")).collect()}
     if not distinct:
         return None
     share = F.create_map(*[F.lit(float(v)) for y, n in distinct.items()
@@ -115,8 +122,8 @@ def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality
     def count_terms(texts: pd.Series) -> pd.Series:
         return pd.Series([counter.rows([t])[0].astype(np.float16).tobytes() for t in texts])
 
-    place = F.pmod(F.xxhash64("t"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    sample = rows.where(place < share[F.col("y")]).distinct().select(count_terms("t").alias("r"), "y", F.xxhash64("t").alias("h"))
+    chosen = pairs.where(F.pmod("h", F.lit(1 << 40)) / F.lit(float(1 << 40)) < share[F.col("y")])
+    sample = texts.select(F.col(text).alias("t"), h).join(F.broadcast(chosen), "h").distinct().select(count_terms("t").alias("r"), "y", "h")
     found = sorted(sample.collect(), key=lambda r: (r["h"], r["y"]))
     if not found:
         return None
@@ -155,15 +162,14 @@ def quality_of(text: str | Column, model: QualityModel | None, spark: SparkSessi
 GOOD_SCORE = 0.3
 
 
-def labelled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents with a quality label, without the fifth that no model learns from."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality").where(~held_out("doc_id"))
-    return read_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def learnable_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents' quality labels, without the fifth that no model learns from."""
+    return read_table(spark, sf_dir, "labels").select("doc_id", "quality").where(~held_out("doc_id"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's quality, learned from four fifths of the labelled ones."""
-    model = learn_quality(labelled_documents(spark, sf_dir))
     docs = read_table(spark, sf_dir, "documents")
+    model = learn_quality(docs, labels=learnable_labels(spark, sf_dir))
     scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), quality_of("text", model, spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
