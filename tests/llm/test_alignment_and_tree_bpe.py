@@ -49,6 +49,19 @@ def test_tree_bpe_of_odd_tables(spark, odd_docs, ranked, tokenizer_dir, tmp_path
     assert rank_round_trip(spark, str(tmp_path)).isEmpty()
 
 
+def test_one_worker_encodes_and_decodes_by_rank(spark, odd_docs, ranked, tokenizer_dir, tmp_path, capsys):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = rank_round_trip(spark, str(tmp_path), tokenizer_dir)
+    texts = {r["doc_id"]: r["text"] or "" for r in odd_docs.collect()}
+    for r in found.collect():
+        ids, text = ranked[1].encode_ordinary(texts[r["doc_id"]]), texts[r["doc_id"]].encode()
+        assert r["n_tokens"] == len(ids) and r["decoded_sha256"] == hashlib.sha256(text).hexdigest()
+        assert r["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def spelled_groups(text, a, b, sides):
     """The plain definition: cut both lists wherever both have covered the same bytes."""
     whole = (" " + text).encode()

@@ -27,6 +27,8 @@ from tidewater.tables import read_table
 KEPT_PARTS, KEPT_PART_BYTES, KEPT_PAIRS = 100_000, 8, 250_000
 #: So many neighbours are concatenated at each level of the tree when ids are decoded.
 FAN_IN = 64
+#: Texts are encoded in groups of about so many bytes.
+GROUP_BYTES = 3_000_000
 
 
 class TreeTokenizer:
@@ -113,6 +115,16 @@ class TreeTokenizer:
             parts = [b"".join(parts[i:i + FAN_IN]) for i in range(0, len(parts), FAN_IN)]
         return parts[0] if parts else b""
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """As ``encode``, group by group; NULL counts as empty."""
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(self.encode, text_groups(texts, GROUP_BYTES))])
+
+    def decode_all(self, arrays: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids; NULL gives NULL."""
+        ids, ends = arrays.values.to_numpy(), arrays.offsets.to_numpy()
+        return pa.array([self.decode(ids[a:b].tolist()) if valid else None for a, b, valid in
+                         zip(ends, ends[1:], arrays.is_valid().to_numpy(zero_copy_only=False))], pa.binary())
+
 
 @lru_cache(maxsize=2)
 def load_tokenizer(name: str) -> TreeTokenizer:
@@ -128,7 +140,7 @@ def encode_text(text: str | Column, ranks: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(ranks)
         for texts in batches:
-            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(tokenizer.encode, text_groups(texts))])
+            yield tokenizer.encode_all(texts)
 
     return encode(F.col(text) if isinstance(text, str) else text)
 
@@ -140,13 +152,25 @@ def decode_ids(ids: str | Column, ranks: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(ranks)
         for arrays in batches:
-            ids, ends = arrays.values.to_numpy(), arrays.offsets.to_numpy()
-            yield pa.array([tokenizer.decode(ids[a:b].tolist()) if valid else None for a, b, valid in
-                            zip(ends, ends[1:], arrays.is_valid().to_numpy(zero_copy_only=False))], pa.binary())
+            yield tokenizer.decode_all(arrays)
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 
 
+def encode_and_decode(text: str | Column, ranks: str) -> Column:
+    """Struct of a text's ids and the bytes they decode to. One worker does both, which takes half the
+    memory of two columns."""
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = load_tokenizer(ranks)
+        for texts in batches:
+            ids = tokenizer.encode_all(texts)
+            yield pa.StructArray.from_arrays([ids, tokenizer.decode_all(ids)], ["ids", "decoded"])
+
+    return both(F.col(text) if isinstance(text, str) else text)
+
+
 def rank_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document by a rank file, decode it again, and sum up both as digests.
 
@@ -154,8 +178,8 @@ def rank_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     Documents whose text is NULL or empty have no tokens and decode to no bytes; repeated rows stay.
     """
     name = share_file(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", encode_text("text", name).alias("ids"))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", encode_and_decode("text", name).alias("tokens"))
     return docs.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", name), 256).alias("decoded_sha256"))
+        "doc_id", F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
