@@ -4,13 +4,16 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
 
+from tidewater.llm.alignment import summarised
 from tidewater.llm.bpe import Tokenizer, decode_ids, encode_text
 from tidewater.llm.language import keep_known_language, language_of, learn_languages
 from tidewater.llm.packing import WINDOW, Bm25Index, PieceTokenizer, TermStatistics, pack_documents
 from tidewater.llm.quality import learn_quality, quality_of
-from tidewater.llm.shared import held_out, share_file
+from tidewater.llm.shared import BATCH_CONF, held_out, share_file
 from tidewater.session import settings
 
 
@@ -144,3 +147,20 @@ def test_related_documents_meet_from_any_partition(spark, tokenizer_dir):
     pieces = pack_documents(docs, name).toPandas()
     together = pieces.groupby("sequence_id").doc_id.apply(set)
     assert all(any({i, 10 + i} <= found for found in together) for i in range(4))
+
+
+@pytest.mark.parametrize("judge", [
+    lambda df: summarised(df, "text", "a", "b"),
+])
+def test_long_texts_reach_workers_in_short_batches(spark, judge):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("long text "), F.lit(1000)).alias("text"))  # 30 MB
+    spark.conf.unset(BATCH_CONF)
+    judge(texts)
+    assert texts.mapInArrow(sizes, "n bigint").agg(F.max("n")).first()[0] < 10_000_000
+    with settings(spark, {BATCH_CONF: "1m"}):  # the session's own limit stays
+        judge(texts)
+        assert spark.conf.get(BATCH_CONF) == "1m"

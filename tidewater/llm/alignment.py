@@ -25,7 +25,7 @@ from tiktoken import Encoding
 
 from tidewater.llm.bpe import byte_characters
 from tidewater.llm.pieces import WORDS, WordCache, lay_out, split_parts, text_groups
-from tidewater.llm.shared import share_file, staged
+from tidewater.llm.shared import share_file, staged, use_short_batches
 from tidewater.tables import read_table
 
 #: Parts of texts whose alignment is kept: two short arrays and the part, some 300 bytes.
@@ -161,6 +161,7 @@ SUMMARY = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, link_a
 def summarised(rows: DataFrame, text: str, a: str, b: str) -> DataFrame:
     """Replace the column ``text`` by what :func:`summarise` tells of its groups, which never leave the
     worker. Other columns stay; none may be called like those of the summary."""
+    use_short_batches(rows.sparkSession)
     others = [f for f in rows.schema if f.name != text]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,6 +206,7 @@ def link_counts(links: DataFrame) -> DataFrame:
 def score_links(links: DataFrame) -> DataFrame:
     """Add ``score`` to rows with arrays ``link_a`` and ``link_b``: ``n_best``, how many of a row's links are
     the most frequent ones of their ``b``, and ``count_sum``, the counts of its links added up."""
+    use_short_batches(links.sparkSession)
     table = link_counts(links).toPandas().sort_values("key")
     shared = links.sparkSession.sparkContext.broadcast(
         (table["key"].to_numpy(np.int64), table["best"].to_numpy(np.int64), table["count"].to_numpy(np.int64)))
