@@ -151,6 +151,8 @@ def test_related_documents_meet_from_any_partition(spark, tokenizer_dir):
 
 @pytest.mark.parametrize("judge", [
     lambda df: summarised(df, "text", "a", "b"),
+    lambda df: quality_of("text", None, df.sparkSession),
+    lambda df: keep_known_language(df, {}),
 ])
 def test_long_texts_reach_workers_in_short_batches(spark, judge):
     def sizes(batches):

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import held_out
+from tidewater.llm.shared import held_out, use_short_batches
 from tidewater.tables import read_table
 
 UNDETERMINED = "und"
@@ -105,6 +105,7 @@ def language_of(text: str | Column, dictionaries: Mapping[str, bytes]) -> Column
 
 def keep_known_language(docs: DataFrame, dictionaries: Mapping[str, bytes], text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text has a language and was not rejected, columns unchanged."""
+    use_short_batches(docs.sparkSession)
     return docs.where(~language_of(text, dictionaries)["rejected"])
 
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import held_out
+from tidewater.llm.shared import held_out, use_short_batches
 from tidewater.tables import read_table
 
 #: Terms are hashed to so many columns; half hold words, half their shapes.
@@ -144,6 +144,7 @@ def learn_quality(texts: DataFrame, text: str = "text", label: str = "quality",
 def quality_of(text: str | Column, model: QualityModel | None, spark: SparkSession) -> Column:
     """How likely each text is a good one (0 to 1). Without a model every text gets 0.5; NULL and
     empty texts are compared as texts without terms."""
+    use_short_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
