@@ -71,3 +71,20 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir, job, pushed, not_re
     read_schemas = [seg.split(">")[0] for seg in plan.split("ReadSchema: struct<")[1:]]
     for col in not_read:
         assert all(f"{col}:" not in s for s in read_schemas)
+
+
+def test_small_files_of_a_tree_share_tasks_as_their_number_and_size_allow(spark, tmp_path, monkeypatch):
+    from tidewater.session import settings
+    from tidewater.sources import files
+
+    rows = spark.range(200).selectExpr("id", "cast(id as string) AS day", "'x' AS part")
+    rows.coalesce(1).write.partitionBy("part", "day").json(f"{tmp_path}/tree")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        def read():
+            return files.read_partition_tree(spark, f"{tmp_path}/tree", "id long, part string, day string", ["part", "day"], "json")
+
+        few = read()
+        assert few.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert sorted((r.id, r.day, r.part) for r in few.collect()) == [(i, str(i), "x") for i in range(200)]
+        monkeypatch.setattr(files, "TASK_BYTES", 1024 * 1024)  # as if the tree were 128 times as large
+        assert read().rdd.getNumPartitions() > 100
