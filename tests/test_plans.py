@@ -88,3 +88,8 @@ def test_small_files_of_a_tree_share_tasks_as_their_number_and_size_allow(spark,
         assert sorted((r.id, r.day, r.part) for r in few.collect()) == [(i, str(i), "x") for i in range(200)]
         monkeypatch.setattr(files, "TASK_BYTES", 1024 * 1024)  # as if the tree were 128 times as large
         assert read().rdd.getNumPartitions() > 100
+
+
+def test_each_step_over_change_records_parses_a_value_once(spark, data_dir):
+    plan = changes.valid_parsed(spark, f"{data_dir}/sf0.001").select("__v")._jdf.queryExecution().sparkPlan().toString()
+    assert [line.count("parseJson") for line in plan.splitlines() if "parseJson" in line and "FileScan" not in line] == [1, 1]
